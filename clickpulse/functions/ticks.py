@@ -28,3 +28,11 @@ def ceil_tick_of_ts(ts: Column, tick_ms: int = TICK_MS) -> Column:
 def tick_grid(first: Column, last: Column, tick_ms: int = TICK_MS) -> Column:
     """Array of every tick from ``first`` to ``last`` inclusive."""
     return F.sequence(first, last, F.lit(tick_ms).cast("long"))
+
+
+def window_start(ts: Column, size_s: int) -> Column:
+    """Start of the epoch-aligned tumbling window of ``size_s`` seconds that
+    holds ``ts``; NULL when ``ts`` is NULL (the row itself is kept)."""
+    size_us = size_s * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(size_us)).cast("long")
+                              * F.lit(size_us))
