@@ -17,17 +17,19 @@ ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2}
 ISO_T_OR_BLANK_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
 
-def _to_millis(ts: Column) -> Column:
-    # Event times carry millisecond precision, as producers write them.
-    return F.timestamp_millis(F.unix_millis(ts))
+def _instant(text: Column) -> Column:
+    # Text without an offset names a UTC time; an explicit 'Z' keeps the
+    # conversion independent of the session time zone. Event times carry
+    # millisecond precision, as producers write them.
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.timestamp_millis(F.unix_millis(zoned.try_cast("timestamp")))
 
 
 def parse_iso_time(text: Column) -> Column:
     """ISO-8601 text with a 'T' separator to a UTC timestamp, else NULL."""
-    return F.when(text.rlike(ISO_T_PATTERN), _to_millis(text.try_cast("timestamp")))
+    return F.when(text.rlike(ISO_T_PATTERN), _instant(text))
 
 
 def parse_stored_time(text: Column) -> Column:
     """Like :func:`parse_iso_time`, also accepting a blank separator."""
-    return F.when(text.rlike(ISO_T_OR_BLANK_PATTERN),
-                  _to_millis(text.try_cast("timestamp")))
+    return F.when(text.rlike(ISO_T_OR_BLANK_PATTERN), _instant(text))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,16 +38,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
     checkpoint directory). Jobs that write state or intermediate tables put
-    them under it so that they survive the loss of an executor.
+    them under it so that they survive the loss of an executor. Only a
+    local-mode session without one gets a fresh scratch folder; on a
+    cluster a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir with a shared folder")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickpulse-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError(
+        "no checkpoint folder: set spark.checkpoint.dir or call "
+        "SparkContext.setCheckpointDir with a shared folder")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

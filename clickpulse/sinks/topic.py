@@ -13,7 +13,8 @@ def encode_events(frame: DataFrame) -> DataFrame:
     """Serialize each row to one JSON ``value``; NULL fields are left out."""
     return frame.select(
         F.to_json(F.struct(*frame.columns),
-                  {"timestampFormat": JSON_TIMESTAMP_FORMAT, "ignoreNullFields": "true"})
+                  {"timestampFormat": JSON_TIMESTAMP_FORMAT, "timeZone": "UTC",
+                   "ignoreNullFields": "true"})
         .alias("value"))
 
 
