@@ -28,9 +28,15 @@ DECIMAL_TEXT_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 REJECT_REASONS = ["malformed_json", "bad_timestamp", "bad_price"]
 
 
+# An explicit option map keeps the optimizer from splitting one parse into a
+# separate single-field parse per extracted field; the parsed struct is
+# then computed once per row and shared by every field.
+PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+
+
 def strict_event(text: Column) -> Column:
     """Struct of the five event fields typed the strict way (PERMISSIVE)."""
-    return F.from_json(text, STRICT_EVENT)
+    return F.from_json(text, STRICT_EVENT, PARSE_OPTIONS)
 
 
 def _json_type(v: Column) -> Column:
@@ -51,7 +57,8 @@ def lenient_event(text: Column) -> Column:
     ``event_ts`` (the timestamp text read as an instant).
     """
     doc = F.try_parse_json(text)
-    is_object = F.coalesce(_json_type(doc).startswith("OBJECT"), F.lit(False))
+    # Valid JSON whose first non-blank character is '{' is an object.
+    is_object = doc.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
     def raw(name: str) -> Column:
         return F.try_variant_get(doc, f"$.{name}", "variant")

@@ -21,9 +21,9 @@ COUNT_COLUMNS = ["sent", "failed", "ok_sent", "processed", "done"]
 
 
 def distinct_deliveries(log: DataFrame) -> DataFrame:
-    """One row per event id (copies of a send are identical rows)."""
-    return log.select("event_id", "pipeline_id", "sent_ms", "send_ok", "processed_ms") \
-        .dropDuplicates(["event_id"])
+    """One row per event id (copies of a send are identical rows, so a
+    hash ``distinct`` removes them)."""
+    return log.select("event_id", "pipeline_id", "sent_ms", "send_ok", "processed_ms").distinct()
 
 
 def processing_delays(log: DataFrame) -> DataFrame:

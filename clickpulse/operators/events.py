@@ -9,6 +9,8 @@ kilobytes of extra fields).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,30 @@ MESSAGE_KEY = ["partition_id", "msg_offset"]
 CATALOG_BROADCAST_MAX_ROWS = 2_000_000
 
 
+def is_narrow(frame: DataFrame) -> bool:
+    """True when a scan arrives in fewer partitions than the cluster has cores
+    (for example a table stored as one unsplittable row group)."""
+    return frame.rdd.getNumPartitions() < frame.sparkSession.sparkContext.defaultParallelism
+
+
+def parse_distinct(messages: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a row-wise ``parse`` to messages and keep one row per
+    (partition_id, msg_offset).
+
+    Rows landed under the same key are identical copies, and so are their
+    parsed forms. For a wide scan (the normal case at scale) the parsed rows
+    are deduplicated with a hash ``distinct``, which aggregates map-side and
+    lets later filters on parsed fields reach the scan, so that only
+    matching rows are shuffled. A narrow scan is first hash-spread by the
+    message key so that parsing runs on every core; the key-based dedup then
+    needs no shuffle of its own and keeps later filters above the parse.
+    """
+    if is_narrow(messages):
+        target = messages.sparkSession.sparkContext.defaultParallelism
+        return parse(messages.repartition(target, *MESSAGE_KEY)).dropDuplicates(MESSAGE_KEY)
+    return parse(messages).distinct()
+
+
 def value_text(value: Column) -> Column:
     """Message bytes as UTF-8 text (NULL stays NULL)."""
     return value.cast("string")
@@ -37,9 +63,9 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_KEY, value_text(F.col("value")).alias("value_text"))
 
 
-def distinct_messages(frame: DataFrame) -> DataFrame:
-    """One row per (partition_id, msg_offset); copies are identical rows."""
-    return frame.dropDuplicates(MESSAGE_KEY)
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each distinct message as its key and UTF-8 text."""
+    return parse_distinct(messages, decode_payload)
 
 
 def parse_events(frame: DataFrame, text_col: str = "value_text") -> DataFrame:
@@ -65,11 +91,13 @@ def strict_events(messages: DataFrame, with_time: bool = True, keep: list[str] |
     ``keep`` names extra message columns (such as ``kafka_ts``) to carry.
     """
     extra = [F.col(c) for c in (keep or [])]
-    typed = parse_events(messages.select(*MESSAGE_KEY, *extra,
-                                         value_text(F.col("value")).alias("value_text")))
-    if with_time:
-        typed = parse_event_time(typed)
-    return distinct_messages(typed)
+
+    def parse(frame: DataFrame) -> DataFrame:
+        typed = parse_events(frame.select(*MESSAGE_KEY, *extra,
+                                          value_text(F.col("value")).alias("value_text")))
+        return parse_event_time(typed) if with_time else typed
+
+    return parse_distinct(messages, parse)
 
 
 def coerce_events(messages: DataFrame) -> DataFrame:
@@ -78,14 +106,16 @@ def coerce_events(messages: DataFrame) -> DataFrame:
     Columns: key, ``user_id``, ``event_type``, ``product_id``, ``timestamp``
     (text), ``price`` (double), ``price_ok``, ``is_object``, ``reason``.
     """
-    lenient = lenient_event(value_text(F.col("value")))
-    typed = messages.select(*MESSAGE_KEY, lenient.alias("e")).select(
-        *MESSAGE_KEY,
-        F.col("e.user_id"), F.col("e.event_type"), F.col("e.product_id"),
-        F.col("e.timestamp"), F.col("e.price"), F.col("e.price_ok"),
-        F.col("e.is_object"), reject_reason(F.col("e")).alias("reason"),
-    )
-    return distinct_messages(typed)
+    def parse(frame: DataFrame) -> DataFrame:
+        lenient = lenient_event(value_text(F.col("value")))
+        return frame.select(*MESSAGE_KEY, lenient.alias("e")).select(
+            *MESSAGE_KEY,
+            F.col("e.user_id"), F.col("e.event_type"), F.col("e.product_id"),
+            F.col("e.timestamp"), F.col("e.price"), F.col("e.price_ok"),
+            F.col("e.is_object"), reject_reason(F.col("e")).alias("reason"),
+        )
+
+    return parse_distinct(messages, parse)
 
 
 def split_rejects(coerced: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.event_time import parse_stored_time
+from clickpulse.functions.json_fields import lenient_event, reject_reason, strict_event
 from clickpulse.operators import events as ev
 from clickpulse.operators import quality, reports, uploads
 from clickpulse.sources.tables import read_table
@@ -24,7 +25,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message as UTF-8 text, broker metadata dropped."""
-    return ev.distinct_messages(ev.decode_payload(_messages(spark, data_dir)))
+    return ev.distinct_messages(_messages(spark, data_dir))
 
 
 def strict_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     coerced = ev.coerce_events(messages)
     _, rejected = ev.split_rejects(coerced)
     # Only refused messages carry their text; it is attached after the dedup.
-    text = ev.distinct_messages(ev.decode_payload(messages))
+    text = ev.distinct_messages(messages)
     return (rejected.select("partition_id", "msg_offset", "reason")
             .join(text, on=ev.MESSAGE_KEY, how="left"))
 
@@ -182,22 +183,21 @@ def accepted_message_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_lenient_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase revenue under strict versus lenient price typing, per category."""
-    from clickpulse.functions.json_fields import lenient_event, reject_reason, strict_event
-    messages = _messages(spark, data_dir)
-    text = ev.value_text(F.col("value"))
-    strict = strict_event(text)
-    purchases = (messages.select(*ev.MESSAGE_KEY, text.alias("_text"),
-                                 strict["event_type"].alias("event_type"),
-                                 strict["product_id"].alias("product_id"),
-                                 strict["price"].cast("double").alias("strict_price"))
-                 .filter(reports.is_purchase(F.col("event_type"))))
-    lenient = lenient_event(F.col("_text"))
-    priced = (purchases
-              .withColumn("_l", lenient)
-              .select(*ev.MESSAGE_KEY, "product_id", "strict_price",
-                      F.when(reject_reason(F.col("_l")).isNull(), F.col("_l.price"))
-                      .alias("lenient_price")))
-    enriched = ev.enrich(ev.distinct_messages(priced), _catalog(spark, data_dir))
+
+    def parse(frame: DataFrame) -> DataFrame:
+        text = ev.value_text(F.col("value"))
+        strict = strict_event(text)
+        lenient = lenient_event(text)
+        return frame.select(*ev.MESSAGE_KEY,
+                            strict["event_type"].alias("event_type"),
+                            strict["product_id"].alias("product_id"),
+                            strict["price"].cast("double").alias("strict_price"),
+                            F.when(reject_reason(lenient).isNull(), lenient["price"])
+                            .alias("lenient_price"))
+
+    priced = (ev.parse_distinct(_messages(spark, data_dir), parse)
+              .filter(reports.is_purchase(F.col("event_type"))))
+    enriched = ev.enrich(priced, _catalog(spark, data_dir))
     differs = ~F.col("strict_price").eqNullSafe(F.col("lenient_price"))
     return (enriched.groupBy("category")
             .agg(F.coalesce(F.sum("strict_price"), F.lit(0.0)).alias("strict_revenue"),
