@@ -128,5 +128,29 @@ def delay_p95_from_samples(rates: DataFrame, q: float = 0.95) -> DataFrame:
     return hist.select("pipeline_id", "tick_ms", histogram_quantile(q, F.col("_h")).alias("p95_ms"))
 
 
-__all__ = ["counter_rates", "counter_resets", "delay_p95_from_samples", "pipeline_ticks",
+def rate_signals(rates: DataFrame, q: float = 0.95) -> DataFrame:
+    """Input rate, processed rate and histogram P95 per pipeline and tick,
+    from one pass over the counter rates.
+
+    Rates are first summed across instances per (metric, le); the second
+    aggregation picks the two counters and gathers the tick's handful of
+    delay buckets for the quantile. ``has_buckets`` tells whether the tick
+    had any delay-bucket rate (an absent P95 differs from an undefined one).
+    """
+    per_le = rates.groupBy("pipeline_id", "tick_ms", "metric", "le").agg(F.sum("rate").alias("c"))
+    is_bucket = F.col("metric") == DELAY_BUCKET
+    grouped = per_le.groupBy("pipeline_id", "tick_ms").agg(
+        F.sum(F.when(F.col("metric") == SENT_TOTAL, F.col("c"))).alias("in_rate"),
+        F.sum(F.when(F.col("metric") == PROCESSED_TOTAL, F.col("c"))).alias("out_rate"),
+        F.array_sort(F.collect_list(F.when(is_bucket, F.struct(le_value(F.col("le")).alias("le"),
+                                                               F.col("c").alias("c")))))
+        .alias("_h"),
+        F.max(is_bucket).alias("has_buckets"))
+    return grouped.select("pipeline_id", "tick_ms", "in_rate", "out_rate",
+                          F.when(F.col("has_buckets"), histogram_quantile(q, F.col("_h")))
+                          .alias("p95_ms"),
+                          "has_buckets")
+
+
+__all__ = ["counter_rates", "rate_signals", "counter_resets", "delay_p95_from_samples", "pipeline_ticks",
            "scrape_gaps", "select_series", "summed_rates", "tick_grid"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.ticks import TICK_MS, tick_grid
-from clickpulse.operators.metrics import counter_rates, delay_p95_from_samples, summed_rates
+from clickpulse.operators.metrics import counter_rates, rate_signals
 from clickpulse.operators.offsets import consumer_lag
 from clickpulse.policy import DEFAULT_POLICY, Policy
 
@@ -28,25 +28,26 @@ def replica_ticks(replicas: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
                          F.explode(tick_grid(F.col("_lo"), F.col("_hi"), tick_ms)).alias("tick_ms"))
 
 
-def align_signals(ticks: DataFrame, lag: DataFrame, p95: DataFrame, rates: DataFrame,
+def align_signals(ticks: DataFrame, lag: DataFrame, rates: DataFrame,
                   replicas: DataFrame) -> DataFrame:
     """Gather the five signals for each tick and fill absent ones.
 
-    A missing lag or rate is 0.0; a missing P95 row is 0.0 while an
-    undefined P95 (no delays in range) stays NULL; a missing, NULL or zero
-    replica count is 1. ``present`` tells whether the tick had a replica
-    sample.
+    ``rates`` is :func:`clickpulse.operators.metrics.rate_signals` output. A
+    missing lag or rate is 0.0; a tick without delay buckets has P95 0.0
+    while an undefined P95 (no delays in range) stays NULL; a missing, NULL
+    or zero replica count is 1. ``present`` tells whether the tick had a
+    replica sample.
     """
     lag = lag.select(*KEY, F.col("lag").cast("double").alias("_lag"))
-    p95 = p95.select(*KEY, F.col("p95_ms").alias("_p95"), F.lit(True).alias("_has_p95"))
-    rates = rates.select(*KEY, F.col("in_rate").alias("_in"), F.col("out_rate").alias("_out"))
+    rates = rates.select(*KEY, F.col("in_rate").alias("_in"), F.col("out_rate").alias("_out"),
+                         F.col("p95_ms").alias("_p95"), F.col("has_buckets").alias("_has_p95"))
     reps = replicas.select(*KEY, F.col("replicas").alias("_rep"), F.lit(True).alias("_present"))
-    joined = (ticks.join(lag, KEY, "left").join(p95, KEY, "left")
-              .join(rates, KEY, "left").join(reps, KEY, "left"))
+    joined = ticks.join(lag, KEY, "left").join(rates, KEY, "left").join(reps, KEY, "left")
     return joined.select(
         *KEY,
         F.coalesce("_lag", F.lit(0.0)).alias("lag"),
-        F.when(F.col("_has_p95"), F.col("_p95")).otherwise(F.lit(0.0)).alias("p95_ms"),
+        F.when(F.coalesce("_has_p95", F.lit(False)), F.col("_p95")).otherwise(F.lit(0.0))
+        .alias("p95_ms"),
         F.coalesce("_in", F.lit(0.0)).alias("in_rate"),
         F.coalesce("_out", F.lit(0.0)).alias("out_rate"),
         F.when(F.coalesce("_rep", F.lit(0)) == 0, F.lit(1)).otherwise(F.col("_rep"))
@@ -58,9 +59,8 @@ def align_signals(ticks: DataFrame, lag: DataFrame, p95: DataFrame, rates: DataF
 def tick_signals(samples: DataFrame, offsets: DataFrame, replicas: DataFrame,
                  tick_ms: int = TICK_MS) -> DataFrame:
     """Signals of every pipeline at every 30 s tick of its experiment run."""
-    rates = counter_rates(samples, tick_ms)
-    return align_signals(replica_ticks(replicas, tick_ms), consumer_lag(offsets),
-                         delay_p95_from_samples(rates), summed_rates(rates), replicas)
+    rates = rate_signals(counter_rates(samples, tick_ms))
+    return align_signals(replica_ticks(replicas, tick_ms), consumer_lag(offsets), rates, replicas)
 
 
 def rate_trend(signals: DataFrame) -> DataFrame:

@@ -37,8 +37,16 @@ class ConsumerPaths:
                              f"{root}/checkpoints/consumer")
 
 
-def consumed_messages(messages: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Distinct messages typed leniently, with reject reason and event time."""
+def consumed_messages(messages: DataFrame, dedup_delay: str = "1 hour",
+                      spread: bool = False) -> DataFrame:
+    """Distinct messages typed leniently, with reject reason and event time.
+
+    ``spread`` hash-spreads a poorly splitting source on the dedup key
+    first (see :func:`clickpulse.streaming.ingest.spread_messages`).
+    """
+    if spread:
+        from clickpulse.streaming.ingest import spread_messages
+        messages = spread_messages(messages)
     text = value_text(F.col("value"))
     typed = messages.select(*MESSAGE_KEY, "kafka_ts", text.alias("value_text"),
                             lenient_event(text).alias("e"))
