@@ -7,7 +7,7 @@ event type never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PURCHASE = "purchase"
@@ -82,3 +82,49 @@ def kpis(events: DataFrame, price: str = "price") -> DataFrame:
         F.coalesce(F.sum(F.when(purchase, F.col(price).cast("double"))),
                    F.lit(0.0)).alias("revenue"),
     )
+
+
+def conversion_funnel(events: DataFrame) -> DataFrame:
+    """Views, cart additions and purchases per category, with step rates.
+
+    ``cart_rate`` is carts per view and ``purchase_rate`` purchases per cart
+    (NULL when the earlier step has no events). Event types are matched
+    exactly.
+    """
+    kind = F.col("event_type")
+    funnel = events.groupBy("category").agg(
+        F.count_if(kind == "view_product").alias("views"),
+        F.count_if(kind == "add_to_cart").alias("carts"),
+        F.count_if(kind == PURCHASE).alias("purchases"))
+    return funnel.select(
+        "category", "views", "carts", "purchases",
+        F.try_divide(F.col("carts"), F.nullif(F.col("views"), F.lit(0))).alias("cart_rate"),
+        F.try_divide(F.col("purchases"), F.nullif(F.col("carts"), F.lit(0))).alias("purchase_rate"))
+
+
+def top_products(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest purchase revenue in each category.
+
+    Revenue is summed per (category, product) first, so the ranking window
+    sees one row per product, however many events a hot product has. Ties
+    are broken by product id; ``rank`` starts at 1.
+    """
+    revenue = (events.filter(is_purchase(F.col("event_type")) & F.col("product_id").isNotNull())
+               .groupBy("category", "product_id")
+               .agg(F.count(F.lit(1)).alias("purchases"),
+                    F.coalesce(F.sum(F.col("price").cast("double")), F.lit(0.0)).alias("revenue")))
+    order = Window.partitionBy("category").orderBy(F.col("revenue").desc(), F.col("product_id"))
+    return (revenue.withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= k)
+            .select("category", "rank", "product_id", "purchases", "revenue"))
+
+
+def active_users(events: DataFrame, size: str = "1 hour", ts: str = "event_ts") -> DataFrame:
+    """Distinct users and events per event-time window.
+
+    The distinct count is exact; Spark expands it into a two-stage
+    aggregation whose first stage collapses each (window, user) pair on the
+    map side, so a very active user adds one row per task, not per event.
+    """
+    return (with_window(events, size, ts).groupBy("window_start", "window_end")
+            .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("events")))

@@ -171,6 +171,21 @@ def category_revenue_10min(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_window(enriched_events(spark, data_dir), "10 minutes")
 
 
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts and purchases per category with their step rates."""
+    return reports.conversion_funnel(enriched_events(spark, data_dir))
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most purchase revenue per category."""
+    return reports.top_products(enriched_events(spark, data_dir), 10)
+
+
+def active_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and events per hour of event time."""
+    return reports.active_users(enriched_events(spark, data_dir), "1 hour")
+
+
 def store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total events, purchases and revenue over the event store in one read."""
     return reports.kpis(read_table(spark, data_dir, "stored_events"))
