@@ -18,6 +18,24 @@ def is_purchase(event_type: Column) -> Column:
     return F.coalesce(event_type == F.lit(PURCHASE), F.lit(False))
 
 
+def purchases(events: DataFrame) -> DataFrame:
+    """Purchase events only (exact, case-sensitive event type)."""
+    return events.filter(is_purchase(F.col("event_type")))
+
+
+def widen_price(events: DataFrame) -> DataFrame:
+    """Price as a double, as the revenue reports sum it."""
+    return events.withColumn("price", F.col("price").cast("double"))
+
+
+def flatten_window(counts: DataFrame) -> DataFrame:
+    """Replace a ``window`` struct by flat ``window_start`` / ``window_end``
+    columns (CSV cannot hold structs)."""
+    others = [c for c in counts.columns if c != "window"]
+    return counts.select(F.col("window.start").alias("window_start"),
+                         F.col("window.end").alias("window_end"), *others)
+
+
 def event_counts(events: DataFrame) -> DataFrame:
     """Rows per exact event_type (NULL is a group)."""
     return events.groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))

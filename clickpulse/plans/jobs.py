@@ -12,6 +12,7 @@ from clickpulse.plans.events import enriched_events, lake_rows
 from clickpulse.plans.telemetry import risk_scores
 from clickpulse.schemas import SCORED_TICK
 from clickpulse.session import run_folder
+from clickpulse.sinks.metrics import write_health_metrics
 from clickpulse.sinks.reports import export_reports, show_reports
 from clickpulse.sinks.topic import publish_to_folder
 from clickpulse.sources.files import read_event_lake
@@ -48,7 +49,7 @@ def batch_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = run_folder(spark, "batch-reports")
     lake_rows(enriched_events(spark, data_dir)).write.parquet(f"{root}/lake")
-    return run_batch_reports(spark, f"{root}/lake", f"{root}/reports", show=False)
+    return run_batch_reports(spark, f"{root}/lake", f"{root}/reports")
 
 
 def replay_uploads(files: DataFrame, topic_path: str, rejects_path: str) -> DataFrame:
@@ -89,7 +90,7 @@ def run_autoscaler(spark: SparkSession, scored: DataFrame, root: str) -> DataFra
     rows = (scored.join(decided, ["pipeline_id", "tick_ms"])
             .select("pipeline_id", "tick_ms", "lag", "p95_ms", "in_rate", "out_rate", "replicas",
                     "risk", "desired", "action", "up_hits", "down_hits"))
-    experiments.health_gauges(rows).write.mode("append").parquet(f"{root}/gauges")
+    write_health_metrics(experiments.health_gauges(rows), f"{root}/gauges")
     return rows
 
 

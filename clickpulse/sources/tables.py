@@ -39,3 +39,11 @@ def read_folder_stream(spark: SparkSession, path: str, schema,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_metric_samples(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Scraped metric samples from a Parquet folder or file, as a batch or a stream."""
+    from clickpulse.schemas import METRIC_SAMPLES
+    if stream:
+        return spark.readStream.schema(METRIC_SAMPLES).parquet(path)
+    return spark.read.schema(METRIC_SAMPLES).parquet(path)
