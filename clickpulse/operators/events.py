@@ -100,20 +100,26 @@ def strict_events(messages: DataFrame, with_time: bool = True, keep: list[str] |
     return parse_distinct(messages, parse)
 
 
-def coerce_events(messages: DataFrame) -> DataFrame:
+def coerce_events(messages: DataFrame, with_reject_text: bool = False) -> DataFrame:
     """Lenient typing of each distinct message, with its reject reason.
 
     Columns: key, ``user_id``, ``event_type``, ``product_id``, ``timestamp``
-    (text), ``price`` (double), ``price_ok``, ``is_object``, ``reason``.
+    (text), ``price`` (double), ``price_ok``, ``is_object``, ``reason`` and,
+    with ``with_reject_text``, ``value_text`` for refused messages only (so
+    accepted payloads are not carried through the dedup).
     """
     def parse(frame: DataFrame) -> DataFrame:
-        lenient = lenient_event(value_text(F.col("value")))
-        return frame.select(*MESSAGE_KEY, lenient.alias("e")).select(
+        text = value_text(F.col("value"))
+        lenient = lenient_event(text)
+        typed = frame.select(*MESSAGE_KEY, lenient.alias("e"), text.alias("_text")).select(
             *MESSAGE_KEY,
             F.col("e.user_id"), F.col("e.event_type"), F.col("e.product_id"),
             F.col("e.timestamp"), F.col("e.price"), F.col("e.price_ok"),
-            F.col("e.is_object"), reject_reason(F.col("e")).alias("reason"),
+            F.col("e.is_object"), reject_reason(F.col("e")).alias("reason"), "_text",
         )
+        if with_reject_text:
+            typed = typed.withColumn("value_text", F.when(F.col("reason").isNotNull(), F.col("_text")))
+        return typed.drop("_text")
 
     return parse_distinct(messages, parse)
 

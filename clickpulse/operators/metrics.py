@@ -39,10 +39,34 @@ def select_series(samples: DataFrame, metric: str = DELAY_BUCKET, pipeline_id: i
     return samples.filter(cond)
 
 
-def _previous(samples: DataFrame) -> DataFrame:
-    by_series = Window.partitionBy(*SERIES).orderBy("ts")
-    return (samples.withColumn("_prev", F.lag("value").over(by_series))
-            .withColumn("_prev_ts", F.lag("ts").over(by_series)))
+def previous_sample(samples: DataFrame) -> DataFrame:
+    """Add ``_prev`` and ``_prev_ts``: the value and time of the series'
+    previous sample (NULL for its first sample).
+
+    The ordered scan runs per (series, day), so a long-lived or very busy
+    series is split over many tasks. The first sample of a day takes the
+    last sample of the series' latest earlier day, found on the small
+    table of one row per series and day.
+    """
+    day = F.date_trunc("day", F.col("ts"))
+    dated = samples.withColumn("_day", day)
+    within = Window.partitionBy(*SERIES, "_day").orderBy("ts")
+    lagged = (dated.withColumn("_prev", F.lag("value").over(within))
+              .withColumn("_prev_ts", F.lag("ts").over(within)))
+    last_of_day = dated.groupBy(*SERIES, "_day").agg(
+        F.max("ts").alias("_last_ts"), F.max_by("value", "ts").alias("_last_value"))
+    by_series = Window.partitionBy(*SERIES).orderBy("_day")
+    carried = last_of_day.select(
+        *SERIES, "_day",
+        F.lag("_last_ts").over(by_series).alias("_carry_ts"),
+        F.lag("_last_value").over(by_series).alias("_carry_value"))
+    keys = [F.col(f"s.{c}").eqNullSafe(F.col(f"c.{c}")) for c in [*SERIES, "_day"]]
+    joined = lagged.alias("s").join(carried.alias("c"), on=keys, how="left")
+    first_of_day = F.col("s._prev_ts").isNull()
+    return joined.select(
+        *[F.col(f"s.{c}") for c in samples.columns],
+        F.when(first_of_day, F.col("c._carry_value")).otherwise(F.col("s._prev")).alias("_prev"),
+        F.when(first_of_day, F.col("c._carry_ts")).otherwise(F.col("s._prev_ts")).alias("_prev_ts"))
 
 
 def counter_range_ms(metric) -> F.Column:
@@ -70,7 +94,7 @@ def counter_rates(samples: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
     """
     counters = samples.withColumn("_range", counter_range_ms(F.col("metric"))) \
         .filter(F.col("_range").isNotNull())
-    deltas = (_previous(counters).filter(F.col("_prev").isNotNull())
+    deltas = (previous_sample(counters).filter(F.col("_prev").isNotNull())
               .withColumn("_delta", F.when(F.col("value") < F.col("_prev"), F.col("value"))
                           .otherwise(F.col("value") - F.col("_prev")))
               .withColumn("_bucket", ceil_tick_of_ts(F.col("ts"), tick_ms)))
@@ -90,7 +114,7 @@ def counter_rates(samples: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
 
 def counter_resets(samples: DataFrame) -> DataFrame:
     """Series whose cumulative value fell below the previous sample."""
-    resets = _previous(samples).filter(F.col("value") < F.col("_prev"))
+    resets = previous_sample(samples).filter(F.col("value") < F.col("_prev"))
     return resets.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("resets"),
                                        F.min("ts").alias("first_reset_ts"))
 
@@ -98,7 +122,7 @@ def counter_resets(samples: DataFrame) -> DataFrame:
 def scrape_gaps(samples: DataFrame, interval_s: int = 5) -> DataFrame:
     """Consecutive samples of a series more than two scrape intervals apart."""
     gap_s = (F.unix_micros("ts") - F.unix_micros("_prev_ts")) / 1e6
-    return (_previous(samples).filter(F.col("_prev_ts").isNotNull())
+    return (previous_sample(samples).filter(F.col("_prev_ts").isNotNull())
             .filter(gap_s > 2 * interval_s)
             .select(*SERIES, F.col("_prev_ts").alias("gap_start_ts"), F.col("ts").alias("gap_end_ts"),
                     (F.round(gap_s / interval_s) - 1).cast("long").alias("missed")))

@@ -48,6 +48,7 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """Payloads whose exact bytes occur in two or more distinct messages.
 
+    Copies of a message are identical rows, so ``distinct`` removes them.
     Two passes keep the big shuffles narrow: distinct messages are grouped
     by a 256-bit digest of the payload (a few dozen bytes per row instead
     of the payload), and only digests seen twice or more are joined back to
@@ -55,14 +56,14 @@ def repeated_payloads(messages: DataFrame) -> DataFrame:
     """
     hashed = (messages.filter(F.col("value").isNotNull())
               .select(*MESSAGE_KEY, "kafka_ts", F.sha2(F.col("value"), 256).alias("digest"))
-              .dropDuplicates(MESSAGE_KEY))
+              .distinct())
     candidates = (hashed.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
                   .filter(F.col("n") >= 2).select("digest"))
     payloads = (messages.filter(F.col("value").isNotNull())
                 .select(*MESSAGE_KEY, "kafka_ts", "value",
                         F.sha2(F.col("value"), 256).alias("digest"))
                 .join(candidates, on="digest", how="left_semi")
-                .dropDuplicates(MESSAGE_KEY))
+                .distinct())
     return (payloads.groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("kafka_ts").alias("first_kafka_ts"),

@@ -49,13 +49,9 @@ def lenient_event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the lenient consumer refuses, with the first reason."""
-    messages = _messages(spark, data_dir)
-    coerced = ev.coerce_events(messages)
+    coerced = ev.coerce_events(_messages(spark, data_dir), with_reject_text=True)
     _, rejected = ev.split_rejects(coerced)
-    # Only refused messages carry their text; it is attached after the dedup.
-    text = ev.distinct_messages(messages)
-    return (rejected.select("partition_id", "msg_offset", "reason")
-            .join(text, on=ev.MESSAGE_KEY, how="left"))
+    return rejected.select("partition_id", "msg_offset", "reason", "value_text")
 
 
 def accepted_events(spark: SparkSession, data_dir: str) -> DataFrame:
