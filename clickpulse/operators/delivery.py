@@ -1,12 +1,12 @@
 """Delivery-log telemetry: counters, rates, backlog, delays and histograms.
 
 The log has one row per send (a repeated ``event_id`` is the same send
-logged twice). Per-tick measures are built without scanning raw rows per
-tick: each send contributes to at most three tick buckets (the first tick
-at or after its send, its consumption, and the later of the two), the
-buckets are aggregated per pipeline (map-side partial aggregation), and
-cumulative or trailing-range sums run over the small per-pipeline bucket
-series.
+logged twice). Per-tick measures take one pass over the log: each send
+contributes to at most three tick buckets (the first tick at or after its
+send, its consumption, and the later of the two), the buckets are
+aggregated per pipeline and tick (map-side partial aggregation), and
+cumulative or trailing-range sums run over the small, gap-filled series of
+one row per pipeline and tick.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from clickpulse.functions.histogram import DELAY_BOUNDS_MS, DELAY_BUCKET_LABELS,
 from clickpulse.functions.ticks import TICK_MS, ceil_tick_ms, tick_grid
 
 COUNT_COLUMNS = ["sent", "failed", "ok_sent", "processed", "done"]
+# Consumed events per processed-tick bucket with delay at or below each bound.
+DELAY_COLUMNS = [f"le_{b}" for b in DELAY_BOUNDS_MS]
 
 
 def distinct_deliveries(log: DataFrame) -> DataFrame:
@@ -42,61 +44,80 @@ def failed_send_rates(log: DataFrame) -> DataFrame:
             .withColumn("failed_share", F.col("failed") / F.col("sent")))
 
 
-def delivery_ticks(log: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
-    """Tick grid per pipeline: from the first tick at or after its first send
-    to the first tick at or after its last send or consumption."""
-    bounds = log.groupBy("pipeline_id").agg(
-        F.min("sent_ms").alias("_lo"),
-        F.greatest(F.max("sent_ms"), F.max("processed_ms")).alias("_hi"))
-    return bounds.select(
-        "pipeline_id",
-        F.explode(tick_grid(ceil_tick_ms(F.col("_lo"), tick_ms),
-                            ceil_tick_ms(F.col("_hi"), tick_ms), tick_ms)).alias("tick_ms"))
-
-
 def tick_buckets(deliveries: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
     """Per pipeline and tick bucket: sends, failed sends, successful sends,
-    consumptions, and successful sends both sent and consumed by the tick."""
+    consumptions, successful sends both sent and consumed by the tick, and
+    consumptions per delay bound.
+
+    Each send contributes one entry to the bucket of its send, one to the
+    bucket of its consumption and one to the bucket of the later of the
+    two; the entries are summed with map-side partial aggregation.
+    """
     one, zero = F.lit(1), F.lit(0)
-    failed = F.when(~F.col("send_ok"), one).otherwise(zero)
-    ok = F.when(F.col("send_ok"), one).otherwise(zero)
+    delay = F.col("processed_ms") - F.col("sent_ms")
+
+    def entry(tick, sent, failed, ok_sent, processed, done, delays):
+        return F.struct(tick.alias("tick_ms"), sent.alias("sent"), failed.alias("failed"),
+                        ok_sent.alias("ok_sent"), processed.alias("processed"), done.alias("done"),
+                        *[d.alias(c) for d, c in zip(delays, DELAY_COLUMNS)])
+
+    no_delays = [zero] * len(DELAY_BOUNDS_MS)
     entries = F.array(
-        F.struct(ceil_tick_ms(F.col("sent_ms"), tick_ms).alias("tick_ms"), one.alias("sent"),
-                 failed.alias("failed"), ok.alias("ok_sent"), zero.alias("processed"),
-                 zero.alias("done")),
-        F.struct(ceil_tick_ms(F.col("processed_ms"), tick_ms).alias("tick_ms"), zero.alias("sent"),
-                 zero.alias("failed"), zero.alias("ok_sent"), one.alias("processed"),
-                 zero.alias("done")),
-        F.struct(F.when(F.col("send_ok") & F.col("processed_ms").isNotNull(),
-                        ceil_tick_ms(F.greatest("sent_ms", "processed_ms"), tick_ms))
-                 .alias("tick_ms"), zero.alias("sent"), zero.alias("failed"), zero.alias("ok_sent"),
-                 zero.alias("processed"), one.alias("done")),
+        entry(ceil_tick_ms(F.col("sent_ms"), tick_ms), one,
+              F.when(~F.col("send_ok"), one).otherwise(zero),
+              F.when(F.col("send_ok"), one).otherwise(zero), zero, zero, no_delays),
+        entry(ceil_tick_ms(F.col("processed_ms"), tick_ms), zero, zero, zero, one, zero,
+              [F.when(delay <= b, one).otherwise(zero) for b in DELAY_BOUNDS_MS]),
+        entry(F.when(F.col("send_ok") & F.col("processed_ms").isNotNull(),
+                     ceil_tick_ms(F.greatest("sent_ms", "processed_ms"), tick_ms)),
+              zero, zero, zero, zero, one, no_delays),
     )
     exploded = deliveries.select("pipeline_id", F.inline(entries))
     return (exploded.filter(F.col("tick_ms").isNotNull())
             .groupBy("pipeline_id", "tick_ms")
-            .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS]))
+            .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS + DELAY_COLUMNS]))
+
+
+def tick_series(log: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
+    """Contiguous per-pipeline tick series of bucket counts, with ``_grid``
+    marking the pipeline's report ticks.
+
+    The report ticks run from the first tick at or after a pipeline's first
+    send to the first tick at or after its last send or consumption. Gaps
+    between buckets are filled with zero rows, so trailing ranges and
+    running sums are plain windows over one row per tick; buckets before
+    the first report tick (consumed before the first send) are kept for
+    the running sums. Everything after the single pass over the log works
+    on the small bucket table.
+    """
+    buckets = tick_buckets(distinct_deliveries(log), tick_ms)
+    per_pipeline = Window.partitionBy("pipeline_id")
+    ordered = Window.partitionBy("pipeline_id").orderBy("tick_ms")
+    marked = (buckets
+              .withColumn("_first", F.min(F.when(F.col("sent") > 0, F.col("tick_ms"))).over(per_pipeline))
+              .withColumn("_next", F.lead("tick_ms").over(ordered)))
+    gap_end = F.coalesce(F.col("_next") - F.lit(tick_ms), F.col("tick_ms"))
+    filled = marked.select(
+        "pipeline_id", "_first", "tick_ms", *COUNT_COLUMNS, *DELAY_COLUMNS,
+        F.explode(tick_grid(F.col("tick_ms"), gap_end, tick_ms)).alias("_t"))
+    counts = [F.when(F.col("_t") == F.col("tick_ms"), F.col(c)).otherwise(F.lit(0)).alias(c)
+              for c in COUNT_COLUMNS + DELAY_COLUMNS]
+    return filled.select("pipeline_id", F.col("_t").alias("tick_ms"),
+                         (F.col("_t") >= F.col("_first")).alias("_grid"), *counts)
 
 
-def _on_grid(log: DataFrame, tick_ms: int) -> DataFrame:
-    """Grid ticks joined with the bucket counts; buckets before the first
-    tick (consumed before the first send) are kept for running sums."""
-    deliveries = distinct_deliveries(log)
-    grid = delivery_ticks(deliveries, tick_ms).withColumn("_grid", F.lit(True))
-    buckets = tick_buckets(deliveries, tick_ms)
-    joined = grid.join(buckets, on=["pipeline_id", "tick_ms"], how="full")
-    return joined.select("pipeline_id", "tick_ms",
-                         F.coalesce("_grid", F.lit(False)).alias("_grid"),
-                         *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNT_COLUMNS])
+def delivery_ticks(log: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
+    """The report ticks of each pipeline."""
+    return tick_series(log, tick_ms).filter("_grid").select("pipeline_id", "tick_ms")
 
 
 def delivery_counters(log: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
     """Cumulative sent, failed and consumed counts per pipeline at each tick."""
     running = (Window.partitionBy("pipeline_id").orderBy("tick_ms")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    frame = _on_grid(log, tick_ms)
-    return (frame.select("pipeline_id", "tick_ms", "_grid",
-                         *[F.sum(c).over(running).alias(c) for c in ("sent", "failed", "processed")])
+    return (tick_series(log, tick_ms)
+            .select("pipeline_id", "tick_ms", "_grid",
+                    *[F.sum(c).over(running).alias(c) for c in ("sent", "failed", "processed")])
             .filter("_grid").drop("_grid"))
 
 
@@ -104,10 +125,9 @@ def delivery_backlog(log: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
     """Successful sends not yet consumed at each tick."""
     running = (Window.partitionBy("pipeline_id").orderBy("tick_ms")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    frame = _on_grid(log, tick_ms)
-    return (frame.select("pipeline_id", "tick_ms", "_grid",
-                         (F.sum("ok_sent").over(running) - F.sum("done").over(running))
-                         .alias("backlog"))
+    return (tick_series(log, tick_ms)
+            .select("pipeline_id", "tick_ms", "_grid",
+                    (F.sum("ok_sent").over(running) - F.sum("done").over(running)).alias("backlog"))
             .filter("_grid").drop("_grid"))
 
 
@@ -116,11 +136,11 @@ def delivery_rates(log: DataFrame, range_ms: int = 60_000, tick_ms: int = TICK_M
     trailing = (Window.partitionBy("pipeline_id").orderBy("tick_ms")
                 .rangeBetween(-(range_ms - tick_ms), 0))
     seconds = range_ms / 1000.0
-    frame = _on_grid(log, tick_ms)
-    return (frame.select("pipeline_id", "tick_ms", "_grid",
-                         (F.sum("sent").over(trailing) / seconds).alias("in_rate"),
-                         (F.sum("failed").over(trailing) / seconds).alias("failed_rate"),
-                         (F.sum("processed").over(trailing) / seconds).alias("out_rate"))
+    return (tick_series(log, tick_ms)
+            .select("pipeline_id", "tick_ms", "_grid",
+                    (F.sum("sent").over(trailing) / seconds).alias("in_rate"),
+                    (F.sum("failed").over(trailing) / seconds).alias("failed_rate"),
+                    (F.sum("processed").over(trailing) / seconds).alias("out_rate"))
             .filter("_grid").drop("_grid"))
 
 
@@ -144,30 +164,20 @@ def delay_p95_from_log(log: DataFrame, q: float = 0.95, range_ms: int = 300_000,
                        tick_ms: int = TICK_MS) -> DataFrame:
     """Histogram-quantile delay per pipeline and tick over a trailing range.
 
-    Consumed events are bucketed by the tick at or after their consumption,
-    with one cumulative count per delay bound; a tick sums the buckets of
-    its trailing range and interpolates the quantile from those counts.
+    Consumed events are counted per consumption-tick bucket and delay
+    bound; a tick sums the buckets of its trailing range and interpolates
+    the quantile from those cumulative counts.
     """
-    deliveries = distinct_deliveries(log)
-    grid = delivery_ticks(deliveries, tick_ms).withColumn("_grid", F.lit(True))
-    consumed = deliveries.filter(F.col("processed_ms").isNotNull()).withColumn(
-        "delay_ms", F.col("processed_ms") - F.col("sent_ms"))
-    bound_cols = [f"c{i}" for i in range(len(DELAY_BOUNDS_MS) + 1)]
-    aggs = [F.count_if(F.col("delay_ms") <= b).alias(f"c{i}") for i, b in enumerate(DELAY_BOUNDS_MS)]
-    aggs.append(F.count(F.lit(1)).alias(bound_cols[-1]))
-    buckets = (consumed.withColumn("tick_ms", ceil_tick_ms(F.col("processed_ms"), tick_ms))
-               .groupBy("pipeline_id", "tick_ms").agg(*aggs))
     trailing = (Window.partitionBy("pipeline_id").orderBy("tick_ms")
                 .rangeBetween(-(range_ms - tick_ms), 0))
-    joined = grid.join(buckets, on=["pipeline_id", "tick_ms"], how="full")
-    summed = joined.select(
-        "pipeline_id", "tick_ms", F.coalesce("_grid", F.lit(False)).alias("_grid"),
-        *[F.sum(F.coalesce(c, F.lit(0))).over(trailing).alias(c) for c in bound_cols])
+    cols = DELAY_COLUMNS + ["processed"]
+    summed = tick_series(log, tick_ms).select(
+        "pipeline_id", "tick_ms", "_grid", *[F.sum(c).over(trailing).alias(c) for c in cols])
     les = [float(b) for b in DELAY_BOUNDS_MS] + [float("inf")]
     hist = F.array(*[F.struct(F.lit(le).alias("le"), F.col(c).cast("double").alias("c"))
-                     for le, c in zip(les, bound_cols)])
+                     for le, c in zip(les, cols)])
     return (summed.filter("_grid")
-            .select("pipeline_id", "tick_ms", F.col(bound_cols[-1]).alias("events"),
+            .select("pipeline_id", "tick_ms", F.col("processed").alias("events"),
                     histogram_quantile(q, hist).alias("p95_ms")))
 
 
@@ -190,5 +200,5 @@ def approx_delay_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
 __all__ = [
     "DELAY_BUCKET_LABELS", "approx_delay_quantiles", "delay_histogram", "delay_p95_from_log",
     "delivery_backlog", "delivery_counters", "delivery_rates", "delivery_ticks",
-    "distinct_deliveries", "failed_send_rates", "processing_delays", "tick_buckets",
+    "distinct_deliveries", "failed_send_rates", "processing_delays", "tick_buckets", "tick_series",
 ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import decisions, delivery, experiments, metrics, offsets, signals
 from clickpulse.policy import DEFAULT_POLICY
+from clickpulse.session import materialize
 from clickpulse.sources.tables import read_table
 
 
@@ -135,7 +136,7 @@ def scaling_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autoscaler_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals, risk and recommendation of every pipeline and tick."""
-    scored = risk_scores(spark, data_dir)
+    scored = materialize(risk_scores(spark, data_dir))
     decided = decisions.scaling_decisions(scored).select(
         "pipeline_id", "tick_ms", "desired", "action", "up_hits", "down_hits")
     return (scored.join(decided, ["pipeline_id", "tick_ms"])
@@ -178,12 +179,12 @@ def throughput_per_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The experiment result table per scenario and method."""
     replicas = _replicas(spark, data_dir)
-    ticks = tick_signals(spark, data_dir)
+    ticks = materialize(tick_signals(spark, data_dir))
     return experiments.experiment_summary(ticks, experiments.recovery_times(ticks),
                                           experiments.replica_minutes(replicas),
                                           experiments.run_labels(replicas))
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "DEFAULT_POLICY", "read_table", "annotations",
+    "DataFrame", "SparkSession", "F", "DEFAULT_POLICY", "read_table", "annotations", "materialize",
     "decisions", "delivery", "experiments", "metrics", "offsets", "signals")]

@@ -61,3 +61,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(frame):
+    """Write a small intermediate result to the checkpoint folder and cut its
+    lineage, so that branches reading it twice do not recompute it and a
+    lost executor does not force a replay from the raw tables."""
+    spark = frame.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return frame.checkpoint(eager=True)
