@@ -26,32 +26,40 @@ def le_value(le: Column) -> Column:
     return F.when(le == "+Inf", F.lit(float("inf"))).otherwise(le.try_cast("double"))
 
 
-def monotone(buckets: Column) -> Column:
-    """Raise each count to the largest count of the buckets before it."""
-    return F.transform(
-        buckets,
-        lambda x, i: F.struct(
-            x["le"].alias("le"),
-            F.array_max(F.transform(F.slice(buckets, 1, i + 1), lambda y: y["c"])).alias("c"),
-        ),
+def histogram_quantile(q: float, buckets: Column) -> Column:
+    """Quantile ``q`` of a sorted cumulative histogram (see module doc).
+
+    One left fold over the buckets carries the running maximum count (the
+    monotone fix), the previous bound and count, and the answer once the
+    first bucket reaching the rank is met; the expression stays small
+    whatever the number of buckets.
+    """
+    total = F.array_max(F.transform(buckets, lambda x: x["c"]))
+    inf = F.lit(float("inf"))
+    init = F.struct(
+        (F.lit(q) * total).alias("rank"),
+        F.lit(None).cast("double").alias("prev_le"),
+        F.lit(0.0).alias("prev_c"),
+        F.lit(None).cast("double").alias("cmax"),
+        F.lit(None).cast("double").alias("result"),
+        F.lit(False).alias("found"),
     )
 
+    def step(acc, x):
+        c = F.greatest(acc["cmax"], x["c"])
+        hit = ~acc["found"] & (c >= acc["rank"])
+        lower = F.coalesce(acc["prev_le"], F.lit(0.0))
+        inside = lower + (x["le"] - lower) * (acc["rank"] - acc["prev_c"]) / (c - acc["prev_c"])
+        answer = F.when(x["le"] == inf, acc["prev_le"]).otherwise(inside)
+        return F.struct(
+            acc["rank"].alias("rank"),
+            x["le"].alias("prev_le"),
+            c.alias("prev_c"),
+            c.alias("cmax"),
+            F.when(hit, answer).otherwise(acc["result"]).alias("result"),
+            (acc["found"] | hit).alias("found"),
+        )
 
-def histogram_quantile(q: float, buckets: Column) -> Column:
-    """Quantile ``q`` of a sorted cumulative histogram (see module doc)."""
-    hist = monotone(buckets)
-    n = F.size(hist)
-    total = F.element_at(hist, -1)["c"]
-    rank = F.lit(q) * total
-    below = F.size(F.filter(hist, lambda x: x["c"] < rank))
-    idx = below + 1
-    hit = F.element_at(hist, idx)
-    prev = F.when(idx > 1, F.element_at(hist, F.greatest(idx - 1, F.lit(1))))
-    lower = F.coalesce(prev["le"], F.lit(0.0))
-    c_below = F.coalesce(prev["c"], F.lit(0.0))
-    finite = F.filter(hist, lambda x: x["le"] != F.lit(float("inf")))
-    largest_finite = F.element_at(finite, -1)["le"]
-    inside = lower + (hit["le"] - lower) * (rank - c_below) / (hit["c"] - c_below)
-    result = F.when(hit["le"] == F.lit(float("inf")), largest_finite).otherwise(inside)
-    has_inf = F.element_at(hist, -1)["le"] == F.lit(float("inf"))
-    return F.when((n > 0) & has_inf & (total > 0), result)
+    folded = F.aggregate(buckets, init, step)
+    has_inf = F.element_at(buckets, -1)["le"] == inf
+    return F.when((F.size(buckets) > 0) & has_inf & (total > 0), folded["result"])
