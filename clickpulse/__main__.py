@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         frame = queries[args.query](spark, args.data_dir)
         if args.out:
-            frame.write.mode("overwrite").parquet(args.out)
+            frame.write.mode("errorifexists").parquet(args.out)
         else:
             frame.show(args.show, truncate=False)
     else:

@@ -107,7 +107,7 @@ def experiment_summary_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Write the experiment result table to ``out_dir`` and return it."""
     from clickpulse.plans.telemetry import experiment_summary
     summary = experiment_summary(spark, data_dir)
-    summary.write.mode("overwrite").parquet(out_dir)
+    summary.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

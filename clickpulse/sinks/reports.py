@@ -17,6 +17,10 @@ def show_reports(reports: dict[str, DataFrame], rows: int = 20) -> None:
 
 def export_reports(reports: dict[str, DataFrame], out_dir: str,
                    names: tuple[str, ...] = EXPORTED_REPORTS) -> None:
-    """Overwrite ``<out_dir>/<name>`` with each exported report as CSV with a header."""
+    """Write each exported report as CSV with a header to ``<out_dir>/<name>``.
+
+    Existing output is never deleted: a run fails rather than replace a
+    folder it did not create, so each run exports into a new folder.
+    """
     for name in names:
-        reports[name].write.mode("overwrite").csv(f"{out_dir}/{name}", header=True)
+        reports[name].write.mode("errorifexists").csv(f"{out_dir}/{name}", header=True)

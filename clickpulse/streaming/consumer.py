@@ -2,9 +2,10 @@
 refused messages aside with their reason, insert accepted events into the
 event store and record processing delays and the processed count.
 
-Each micro-batch is written under its batch id in overwrite mode, so a
-batch replayed after a failure replaces its own output instead of adding
-to it. Intake per micro-batch is bounded by the source options
+Each micro-batch attempt is written once under its batch id, and readers
+keep the newest attempt of each batch (:mod:`clickpulse.sinks.batches`),
+so a batch replayed after a failure replaces its own output instead of
+adding to it. Intake per micro-batch is bounded by the source options
 (``maxOffsetsPerTrigger`` for the topic, ``maxFilesPerTrigger`` for files).
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpulse.functions.histogram import DELAY_BOUNDS_MS
 from clickpulse.functions.json_fields import lenient_event, reject_reason
 from clickpulse.operators.events import MESSAGE_KEY, value_text
+from clickpulse.sinks.batches import write_batch
 from clickpulse.streaming.runner import await_all, with_trigger
 
 STORE_COLUMNS = [*MESSAGE_KEY, "user_id", "event_type", "product_id", "timestamp", "price"]
@@ -74,26 +76,25 @@ def run_consumer(consumed: DataFrame, paths: ConsumerPaths, trigger: str | None
                  store_options: dict[str, str] | None = None) -> StreamingQuery:
     """Start the consumer query; with ``availableNow`` wait for it to finish."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_outputs(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             accepted = batch.filter(F.col("reason").isNull())
-            store = accepted.select(*STORE_COLUMNS).write.mode("overwrite").format(store_format) \
-                .options(**(store_options or {}))
             if store_format == "mongodb":
-                store.mode("append").save()
+                (accepted.select(*STORE_COLUMNS).write.format("mongodb")
+                 .options(**(store_options or {})).mode("append").save())
             else:
-                store.save(f"{paths.store}/batch_id={batch_id}")
-            (batch.filter(F.col("reason").isNotNull())
-             .select(*MESSAGE_KEY, "reason", "value_text")
-             .write.mode("overwrite").parquet(f"{paths.rejects}/batch_id={batch_id}"))
+                write_batch(accepted.select(*STORE_COLUMNS), paths.store, batch_id, store_format,
+                            store_options)
+            write_batch(batch.filter(F.col("reason").isNotNull())
+                        .select(*MESSAGE_KEY, "reason", "value_text"), paths.rejects, batch_id)
             processed = batch.agg(F.count(F.lit(1)).alias("processed"))
-            (batch_delay_buckets(accepted, batch_id).crossJoin(processed)
-             .write.mode("overwrite").parquet(f"{paths.metrics}/batch_id={batch_id}"))
+            write_batch(batch_delay_buckets(accepted, batch_id).crossJoin(processed),
+                        paths.metrics, batch_id)
         finally:
             batch.unpersist()
 
-    writer = consumed.writeStream.foreachBatch(write_batch) \
+    writer = consumed.writeStream.foreachBatch(write_outputs) \
         .option("checkpointLocation", paths.checkpoint)
     query = with_trigger(writer, trigger).start()
     if trigger is None or trigger == "availableNow":

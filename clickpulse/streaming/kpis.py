@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.operators.reports import kpis
+from clickpulse.sinks.batches import write_batch
 from clickpulse.streaming.runner import await_all, with_trigger
 
 
@@ -21,15 +22,16 @@ def running_kpis(store: DataFrame) -> DataFrame:
 
 def run_kpi_refresh(store: DataFrame, path: str, checkpoint: str,
                     every: str | None = "5 seconds") -> StreamingQuery:
-    """Refresh the KPI row at ``path`` on every trigger (complete output).
+    """Write the KPI row under ``path`` on every trigger (complete output;
+    read the newest with :func:`clickpulse.sinks.batches.read_latest_batch`).
 
     ``every=None`` processes what is available once and stops.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
 
     writer = (running_kpis(store).writeStream.outputMode("complete")
-              .foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+              .foreachBatch(write_snapshot).option("checkpointLocation", checkpoint))
     query = with_trigger(writer, every).start()
     if every is None or every == "availableNow":
         await_all([query])

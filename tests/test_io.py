@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from clickpulse.plans.jobs import run_batch_reports
 from clickpulse.schemas import ENRICHED_EVENT
+from clickpulse.sinks.batches import read_batches, read_latest_batch, write_batch
+from clickpulse.sinks.reports import export_reports
 from clickpulse.sources.files import EmptyLakeError, read_catalog, read_event_files, read_event_lake
 
 # A catalog and an event file laid out one object per line inside a JSON
@@ -81,3 +85,21 @@ def test_reports_export_and_read_back(spark, tmp_path):
     revenue = spark.read.csv(f"{out}/revenue", header=True)
     assert revenue.columns == ["category", "total_revenue"]
     assert not os.path.exists(f"{out}/category_counts")
+
+
+def test_replayed_batch_replaces_its_earlier_attempt(spark, tmp_path):
+    path = str(tmp_path / "out")
+    write_batch(spark.createDataFrame([(1,), (2,)], "n int"), path, 0)
+    write_batch(spark.createDataFrame([(3,)], "n int"), path, 1)
+    time.sleep(0.01)
+    write_batch(spark.createDataFrame([(4,)], "n int"), path, 1)  # the replay of batch 1
+    assert sorted(r.n for r in read_batches(spark, path).collect()) == [1, 2, 4]
+    assert [r.n for r in read_latest_batch(spark, path).collect()] == [4]
+
+
+def test_export_never_replaces_existing_output(spark, tmp_path):
+    frame = spark.createDataFrame([("a", 1)], "k string, v int")
+    reports = {"event_counts": frame, "revenue": frame, "time_analysis": frame}
+    export_reports(reports, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        export_reports(reports, str(tmp_path))

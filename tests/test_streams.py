@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from clickpulse.schemas import EVENT_MESSAGES
+from clickpulse.sinks.batches import read_batches
 from clickpulse.sources.tables import read_folder_stream
 from clickpulse.streaming.ingest import IngestPaths, run_ingest
 
@@ -49,5 +50,5 @@ def test_late_rows_miss_counts_but_reach_the_lake(spark, tmp_path):
     lake = spark.read.parquet(paths.lake)
     assert lake.count() == 8
     assert lake.filter(F.col("category") == "Books").count() == 8
-    documents = spark.read.json(paths.documents)
+    documents = read_batches(spark, paths.documents, fmt="json")
     assert documents.count() == 8
