@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators.events import MESSAGE_KEY, value_text
+from clickpulse.operators.ordering import running_max_before
 
 
 def unmatched_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -80,17 +81,16 @@ def late_arrivals(events: DataFrame, delay_s: int = 60, bucket: str = "1 minute"
     the largest event time of all strictly earlier messages; a message is
     late when its event time is more than ``delay_s`` behind it.
 
-    The running maximum over the whole topic is computed in two levels so
-    that no task sees more than one arrival bucket: the maximum of each
-    ``bucket`` of arrival time, a running maximum over the (small) table of
-    buckets, and a running maximum inside each bucket.
+    The running maximum over the whole topic is split so that no task sees
+    more than one arrival bucket: the maximum of each ``bucket`` of arrival
+    time, a running maximum over those bucket maxima (itself split by day),
+    and a running maximum inside each bucket.
     """
     timed = (events.filter(F.col("event_ts").isNotNull())
              .withColumn("_bucket", F.window("kafka_ts", bucket)["start"]))
     per_bucket = timed.groupBy("_bucket").agg(F.max("event_ts").alias("_bmax"))
-    # One row per arrival bucket: its size follows the time span, not the data volume.
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_before"))
+    prefix = running_max_before(per_bucket, "_bucket", "_bmax", "_before",
+                                F.date_trunc("day", F.col("_bucket"))).select("_bucket", "_before")
     inside = (Window.partitionBy("_bucket")
               .orderBy("kafka_ts", "partition_id", "msg_offset")
               .rowsBetween(Window.unboundedPreceding, -1))

@@ -9,7 +9,7 @@ from clickpulse.operators import experiments
 from clickpulse.operators.batch_reports import long_reports, report_groups, split_reports
 from clickpulse.operators.uploads import not_array_files, upload_elements
 from clickpulse.plans.events import enriched_events, lake_rows
-from clickpulse.plans.telemetry import risk_scores
+from clickpulse.plans.telemetry import experiment_summary, risk_scores
 from clickpulse.schemas import SCORED_TICK
 from clickpulse.session import run_folder
 from clickpulse.sinks.metrics import write_health_metrics
@@ -105,7 +105,6 @@ def autoscaler_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_summary_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the experiment result table to ``out_dir`` and return it."""
-    from clickpulse.plans.telemetry import experiment_summary
     summary = experiment_summary(spark, data_dir)
     summary.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)

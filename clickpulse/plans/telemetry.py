@@ -185,6 +185,12 @@ def experiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                           experiments.run_labels(replicas))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "DEFAULT_POLICY", "read_table", "annotations", "materialize",
-    "decisions", "delivery", "experiments", "metrics", "offsets", "signals")]
+__all__ = [
+    "approx_delay_quantiles", "autoscaler_rows", "consumer_lag", "counter_rates", "counter_resets",
+    "delay_histogram", "delay_p95_from_log", "delay_p95_from_samples", "delivery_backlog",
+    "delivery_counters", "delivery_rates", "experiment_summary", "failed_send_rates",
+    "health_gauges", "metric_series_select", "normalized_signals", "offset_anomalies",
+    "processing_delays", "rate_trend", "recovery_times", "replica_minutes", "risk_scores",
+    "scaling_action_counts", "scaling_decisions", "scrape_gaps", "sla_breach_share",
+    "summed_rates", "throughput_per_replica", "tick_signals",
+]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.schemas import TABLES
+from clickpulse.schemas import METRIC_SAMPLES, TABLES
 from clickpulse.session import table_path
 
 
@@ -43,7 +43,6 @@ def read_folder_stream(spark: SparkSession, path: str, schema,
 
 def read_metric_samples(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Scraped metric samples from a Parquet folder or file, as a batch or a stream."""
-    from clickpulse.schemas import METRIC_SAMPLES
     if stream:
         return spark.readStream.schema(METRIC_SAMPLES).parquet(path)
     return spark.read.schema(METRIC_SAMPLES).parquet(path)

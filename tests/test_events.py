@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickpulse.operators import events as ev
 from clickpulse.operators import quality
