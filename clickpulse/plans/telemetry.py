@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpulse.operators import decisions, delivery, experiments, metrics, offsets, signals
-from clickpulse.policy import DEFAULT_POLICY
 from clickpulse.session import materialize
 from clickpulse.sources.tables import read_table
 
