@@ -27,6 +27,12 @@ def _expand(name: str, raw: dict[str, str], depth: int = 0) -> str:
     return _PLACEHOLDER.sub(lambda m: "(" + _expand(m.group(1), raw, depth + 1) + ")", raw[name])
 
 
+def expand(text: str) -> str:
+    """Replace ``{{name}}`` placeholders in ``text`` with the named SQL."""
+    raw = _raw()
+    return _PLACEHOLDER.sub(lambda m: "(" + _expand(m.group(1), raw) + ")", text)
+
+
 def reference_sql() -> dict[str, str]:
     """Map of query name to its complete SQL text. Files whose name starts
     with an underscore are building blocks only."""
