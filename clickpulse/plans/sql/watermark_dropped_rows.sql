@@ -1,0 +1,15 @@
+-- Per arrival-minute micro-batch: rows, and rows whose 10 s window ended at or
+-- before the watermark (latest event time of earlier batches minus 60 s).
+WITH t AS (
+  SELECT time_bucket(INTERVAL 1 MINUTE, kafka_ts AT TIME ZONE 'UTC') AS batch_start,
+         time_bucket(INTERVAL 10 SECOND, event_ts) + INTERVAL 10 SECOND AS window_end, event_ts
+  FROM {{_messages}} m WHERE event_ts IS NOT NULL),
+b AS (SELECT batch_start, max(event_ts) AS top FROM t GROUP BY batch_start),
+w AS (SELECT batch_start,
+             max(top) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 60 SECOND AS watermark
+      FROM b)
+SELECT t.batch_start, w.watermark, count(*) AS rows,
+       count(*) FILTER (WHERE t.window_end <= w.watermark) AS dropped
+FROM t JOIN w USING (batch_start)
+GROUP BY t.batch_start, w.watermark
