@@ -1,5 +1,7 @@
 """The scaling rule: a worked trace, batch/stream agreement and restarts."""
 
+import random
+
 import pandas as pd
 import pytest
 
@@ -90,3 +92,43 @@ def test_stream_matches_trace_in_any_batching(spark, tmp_path, chunks):
         run_decision_stream(read_folder_stream(spark, folder, SCORED_TICK, 1), out, ckpt)
     rows = sorted(spark.read.parquet(out).collect(), key=lambda r: r.tick_ms)
     assert [(r.desired, r.action, r.up_hits, r.down_hits) for r in rows] == _expected()
+
+
+@pytest.mark.parametrize("chunk_ms", [30_000, 90_000])
+def test_chunked_fold_equals_one_pass(spark, chunk_ms):
+    frames = [_ticks(p) for p in range(3)]
+    scored = spark.createDataFrame(pd.concat(frames), SCORED_TICK)
+    rows = scaling_decisions(scored, DEFAULT_POLICY, chunk_ms).orderBy("pipeline_id", "tick_ms").collect()
+    for p in range(3):
+        got = [(r.desired, r.action, r.up_hits, r.down_hits) for r in rows if r.pipeline_id == p]
+        assert got == _expected(), chunk_ms
+    assert [r.risk for r in rows if r.pipeline_id == 0][6] is None
+
+
+def _random_ticks(seed, n=400):
+    rng = random.Random(seed)
+    t, rows = 0, []
+    for _ in range(n):
+        t += rng.choice([30_000, 30_000, 30_000, 60_000, 10_000, 90_000])
+        risk = rng.choice([None, 0.1, 0.2, 0.5, 1.0, 1.2, 2.0, 0.35, 3.0])
+        rows.append((seed, t, risk, rng.choice([0, 1, 2, 3, 15, 14])))
+    return rows
+
+
+@pytest.mark.parametrize("policy", [DEFAULT_POLICY, Policy(up_confirm=1, down_confirm=1),
+                                    Policy(up_confirm=3, down_confirm=2, cooldown_ms=100_000,
+                                           max_replicas=6)])
+def test_chunked_fold_matches_plain_fold_on_random_ticks(spark, policy):
+    rows = [r for seed in range(4) for r in _random_ticks(seed)]
+    frame = pd.DataFrame(rows, columns=["pipeline_id", "tick_ms", "risk", "replicas"])
+    frame["replicas"] = frame["replicas"].clip(lower=1)
+    want = {}
+    for p, group in frame.groupby("pipeline_id"):
+        out = decide(group, DecisionState(), policy)
+        for r in out.itertuples():
+            want[(r.pipeline_id, r.tick_ms)] = (r.desired, r.action, r.up_hits, r.down_hits)
+    scored = spark.createDataFrame(frame, SCORED_TICK)
+    for chunk_ms in (45_000, 1_000_000):
+        got = {(r.pipeline_id, r.tick_ms): (r.desired, r.action, r.up_hits, r.down_hits)
+               for r in scaling_decisions(scored, policy, chunk_ms).collect()}
+        assert got == want, (policy, chunk_ms)
