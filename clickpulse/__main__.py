@@ -1,6 +1,6 @@
 """Command line: run a named query over a table folder.
 
-    python -m clickpulse list
+    python -m clickpulse [--cluster] list
     python -m clickpulse run QUERY DATA_DIR [--out PATH] [--show N]
     python -m clickpulse reports LAKE_DIR OUT_DIR
 
@@ -31,16 +31,18 @@ def main(argv: list[str] | None = None) -> int:
     reports = sub.add_parser("reports")
     reports.add_argument("lake")
     reports.add_argument("out")
+    parser.add_argument("--cluster", action="store_true",
+                        help="use the large-cluster settings (see clickpulse.session.CLUSTER_CONF)")
     args = parser.parse_args(argv)
 
-    from clickpulse.plans.catalog import named_queries
+    from clickpulse.plans.index import named_queries
     queries = named_queries()
     if args.command == "list":
         for name, fn in queries.items():
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
 
-    spark = build_session("clickpulse")
+    spark = build_session("clickpulse", cluster=args.cluster)
     if args.command == "run":
         frame = queries[args.query](spark, args.data_dir)
         if args.out:

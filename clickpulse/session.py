@@ -22,13 +22,36 @@ BASE_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tens of terabytes per
+# job). Shuffles start with many partitions and adaptive execution merges
+# them toward the advisory size, so a partition stays a few hundred MB
+# whatever the input; skewed partitions of joins are split; scans read up
+# to 256 MB per task. Streams keep state in RocksDB (off-heap, spills to
+# local disk, changelog checkpoints), which holds far more keys per
+# executor than the in-memory store.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "clickpulse", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the package's base settings."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the package's base settings.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF`; ``conf`` overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**BASE_CONF, **(conf or {})}.items():
+    for key, value in {**BASE_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
