@@ -41,11 +41,13 @@ class ConsumerPaths:
 
 
 def consumed_messages(messages: DataFrame, dedup_delay: str = "1 hour",
-                      spread: bool = False) -> DataFrame:
+                      spread: bool = False, dedupe: bool = True) -> DataFrame:
     """Distinct messages typed leniently, with reject reason and event time.
 
     ``spread`` hash-spreads a poorly splitting source on the dedup key
-    first (see :func:`clickpulse.streaming.ingest.spread_messages`).
+    first (see :func:`clickpulse.streaming.ingest.spread_messages`);
+    ``dedupe=False`` skips removing landed copies (a Kafka source never
+    repeats an offset).
     """
     if spread:
         messages = spread_messages(messages)
@@ -55,6 +57,8 @@ def consumed_messages(messages: DataFrame, dedup_delay: str = "1 hour",
     flat = typed.select(*MESSAGE_KEY, "kafka_ts", "value_text",
                         "e.user_id", "e.event_type", "e.product_id", "e.timestamp", "e.price",
                         "e.event_ts", reject_reason(F.col("e")).alias("reason"))
+    if not dedupe:
+        return flat
     return flat.withWatermark("kafka_ts", dedup_delay).dropDuplicates([*MESSAGE_KEY, "kafka_ts"])
 
 
