@@ -11,6 +11,7 @@ from clickpulse.schemas import SCORED_TICK
 from clickpulse.streaming.decisions import run_decision_stream
 from clickpulse.sources.tables import read_folder_stream
 
+# A made-up trace worked by hand:
 # (t in s, risk, replicas) -> (desired, action, up_hits, down_hits), default policy.
 TRACE = [
     (0, 1.5, 1, 1, "hold", 1, 0),

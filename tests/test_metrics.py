@@ -12,6 +12,7 @@ T0 = dt.datetime(2026, 2, 1, 23, 59, 50)
 
 
 def _samples(spark):
+    # Samples made up for the test.
     rows = []
     # A counter crossing midnight, restarting right after it, then skipping a day.
     times = [T0, T0 + dt.timedelta(seconds=5), T0 + dt.timedelta(seconds=10),

@@ -23,6 +23,7 @@ EMITTED = [
 
 
 def _rows(times, first_offset):
+    # Events made up for the test: one user viewing one product.
     out = []
     for i, t in enumerate(times):
         payload = {"user_id": "U1", "event_type": "view_product", "product_id": "P1",
