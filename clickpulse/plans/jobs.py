@@ -9,14 +9,14 @@ from clickpulse.operators import experiments
 from clickpulse.operators.batch_reports import long_reports, report_groups, split_reports
 from clickpulse.operators.uploads import not_array_files, upload_elements
 from clickpulse.plans.events import enriched_events, lake_rows
-from clickpulse.plans.telemetry import experiment_summary, risk_scores
+from clickpulse.plans.telemetry import experiment_summary, health_gauges, risk_scores
 from clickpulse.schemas import SCORED_TICK
 from clickpulse.session import run_folder
 from clickpulse.sinks.metrics import write_health_metrics
 from clickpulse.sinks.reports import export_reports, show_reports
 from clickpulse.sinks.topic import publish_to_folder
 from clickpulse.sources.files import read_event_lake
-from clickpulse.sources.tables import read_folder_stream, read_table
+from clickpulse.sources.tables import read_folder_stream, read_metric_samples, read_table
 from clickpulse.streaming.decisions import run_decision_stream
 
 
@@ -110,5 +110,20 @@ def experiment_summary_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     return spark.read.parquet(out_dir)
 
 
-__all__ = ["autoscaler_job", "batch_reports_job", "bulk_upload_job", "experiment_summary_job",
-           "replay_uploads", "reports_from_lake", "run_autoscaler", "run_batch_reports"]
+def experiment_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The experiment result table, written to a fresh run folder and read back."""
+    root = run_folder(spark, "experiment-summary")
+    return experiment_summary_job(spark, data_dir, f"{root}/experiment_summary")
+
+
+def publish_health_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the six gauges of every decision tick to a metric samples
+    folder of a fresh run and return the appended rows."""
+    root = run_folder(spark, "health-gauges")
+    write_health_metrics(health_gauges(spark, data_dir), f"{root}/metric_samples")
+    return read_metric_samples(spark, f"{root}/metric_samples")
+
+
+__all__ = ["autoscaler_job", "batch_reports_job", "bulk_upload_job", "experiment_results",
+           "experiment_summary_job", "publish_health_gauges", "replay_uploads", "reports_from_lake",
+           "run_autoscaler", "run_batch_reports"]
