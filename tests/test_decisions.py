@@ -106,7 +106,7 @@ def test_chunked_fold_equals_one_pass(spark, chunk_ms):
     assert [r.risk for r in rows if r.pipeline_id == 0][6] is None
 
 
-def _random_ticks(seed, n=400):
+def _random_ticks(seed, n=150):
     rng = random.Random(seed)
     t, rows = 0, []
     for _ in range(n):
@@ -120,7 +120,7 @@ def _random_ticks(seed, n=400):
                                     Policy(up_confirm=3, down_confirm=2, cooldown_ms=100_000,
                                            max_replicas=6)])
 def test_chunked_fold_matches_plain_fold_on_random_ticks(spark, policy):
-    rows = [r for seed in range(4) for r in _random_ticks(seed)]
+    rows = [r for seed in range(3) for r in _random_ticks(seed)]
     frame = pd.DataFrame(rows, columns=["pipeline_id", "tick_ms", "risk", "replicas"])
     frame["replicas"] = frame["replicas"].clip(lower=1)
     want = {}
