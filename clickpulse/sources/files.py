@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.schemas import ENRICHED_EVENT, PRODUCTS, STORED_EVENTS, STRICT_EVENT
 
@@ -34,15 +35,25 @@ class EmptyLakeError(RuntimeError):
     """The event lake holds no rows yet."""
 
 
-def read_event_lake(spark: SparkSession, path: str, require_rows: bool = True) -> DataFrame:
+def read_event_lake(spark: SparkSession, path: str, require_rows: bool = True,
+                    since=None, until=None) -> DataFrame:
     """Scan the enriched event lake that the ingest stream writes.
 
+    For a lake partitioned by ``event_date``, ``since`` / ``until`` (dates,
+    inclusive) prune the scan to those days.
+
     With ``require_rows`` the read stops with a message when the lake is
     missing or holds no rows. Rows are tested, not the folder listing,
     because the stream's sink creates its metadata folder before any data.
     """
     try:
-        frame = spark.read.schema(ENRICHED_EVENT).parquet(path)
+        frame = spark.read.parquet(path)
+        if "event_date" in frame.columns:
+            if since is not None:
+                frame = frame.filter(F.col("event_date") >= F.lit(since))
+            if until is not None:
+                frame = frame.filter(F.col("event_date") <= F.lit(until))
+        frame = frame.select(*[F.col(f.name).cast(f.dataType) for f in ENRICHED_EVENT.fields])
     except Exception as exc:
         if require_rows:
             raise EmptyLakeError(

@@ -1,12 +1,15 @@
 """Late data, restarts and redelivery in the streaming ingest."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 
 from pyspark.sql import functions as F
 
 from clickpulse.schemas import EVENT_MESSAGES
 from clickpulse.sinks.batches import read_batches
+from clickpulse.sources.files import read_event_lake
 from clickpulse.sources.tables import read_folder_stream
 from clickpulse.streaming.ingest import IngestPaths, run_ingest
 
@@ -53,3 +56,27 @@ def test_late_rows_miss_counts_but_reach_the_lake(spark, tmp_path):
     assert lake.filter(F.col("category") == "Books").count() == 8
     documents = read_batches(spark, paths.documents, fmt="json")
     assert documents.count() == 8
+
+
+def test_date_partitioned_lake_prunes_by_day(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    paths = IngestPaths.under(str(tmp_path / "out"))
+    catalog = spark.createDataFrame([("P1", "Books")], "product_id string, category string")
+    rows = _rows(["10:00:01"], 0)
+    # A second, made-up event one day later.
+    later = json.dumps({"user_id": "U2", "event_type": "purchase", "product_id": "P1",
+                        "timestamp": "2026-04-01T09:00:00Z", "price": 5}).encode()
+    rows.append((0, 9, dt.datetime(2026, 4, 1, 9, 0, 1), later))
+    spark.createDataFrame(rows, EVENT_MESSAGES).write.parquet(topic)
+    run_ingest(spark, read_folder_stream(spark, topic, EVENT_MESSAGES), catalog, paths,
+               lake_by_date=True)
+    all_rows = read_event_lake(spark, paths.lake)
+    assert all_rows.columns == ["product_id", "user_id", "event_type", "timestamp", "price",
+                                "category"]
+    assert all_rows.count() == 2
+    april = read_event_lake(spark, paths.lake, since=dt.date(2026, 4, 1))
+    assert [r.user_id for r in april.collect()] == ["U2"]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        april.explain()
+    assert "PartitionFilters: [isnotnull(event_date" in plan.getvalue()
