@@ -3,10 +3,12 @@ on the event path."""
 
 import contextlib
 import io
+import re
 
 from clickpulse.operators import events as ev
 from clickpulse.operators.metrics import select_series
 from clickpulse.plans import events as event_plans
+from clickpulse.plans.index import named_queries
 from clickpulse.sources.tables import read_table
 from tests.support import data_dir
 
@@ -54,3 +56,24 @@ def test_event_reports_stay_in_the_jvm(spark):
 def test_message_scan_reads_only_needed_columns(spark):
     plan = _plan(event_plans.redelivered_messages(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<partition_id:int,msg_offset:bigint>" in plan
+
+
+UNPARTITIONED = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,()]*\b(ASC|DESC)\b)")
+# Running maxima over the whole arrival order keep one window over one row per day.
+DAY_LEVEL = {"late_arrivals", "watermark_dropped_rows"}
+STREAMS_AND_JOBS = {"streaming_ingest_job", "live_counts_10s", "finalized_live_counts",
+                    "consumer_store_job", "kpi_refresh_job", "batch_reports_job",
+                    "bulk_upload_job", "autoscaler_job"}
+
+
+def test_windows_are_partitioned(spark):
+    folder = data_dir("sf0.001")
+    for name, query in named_queries().items():
+        if name in STREAMS_AND_JOBS:
+            continue
+        plan = _plan(query(spark, folder))
+        found = len(UNPARTITIONED.findall(plan))
+        if name in DAY_LEVEL:
+            assert found == 1, name
+        else:
+            assert found == 0, name
