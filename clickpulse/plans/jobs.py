@@ -5,13 +5,14 @@ returns its main result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from clickpulse.operators import experiments
 from clickpulse.operators.batch_reports import long_reports, report_groups, split_reports
 from clickpulse.operators.uploads import not_array_files, upload_elements
 from clickpulse.plans.events import enriched_events, lake_rows
 from clickpulse.plans.telemetry import experiment_summary, health_gauges, risk_scores
 from clickpulse.schemas import SCORED_TICK
-from clickpulse.session import run_folder
+from clickpulse.session import materialize, run_folder
 from clickpulse.sinks.metrics import write_health_metrics
 from clickpulse.sinks.reports import export_reports, show_reports
 from clickpulse.sinks.topic import publish_to_folder
@@ -32,7 +33,10 @@ def run_batch_reports(spark: SparkSession, lake_path: str, out_dir: str,
 
 
 def reports_from_lake(lake: DataFrame, out_dir: str, show: bool = True) -> DataFrame:
-    groups = report_groups(lake).cache()
+    """Compute the four reports in one aggregate over ``lake``, keep that small
+    result in the checkpoint folder, then show and export from it so the
+    lake is scanned once."""
+    groups = materialize(report_groups(lake))
     reports = split_reports(groups)
     if show:
         show_reports(reports)
