@@ -21,6 +21,7 @@ from clickpulse.functions.histogram import DELAY_BOUNDS_MS
 from clickpulse.functions.json_fields import lenient_event, reject_reason
 from clickpulse.operators.events import MESSAGE_KEY, value_text
 from clickpulse.sinks.batches import write_batch
+from clickpulse.sinks.store import write_event_store
 from clickpulse.streaming.ingest import spread_messages
 from clickpulse.streaming.runner import await_all, with_trigger
 
@@ -84,12 +85,8 @@ def run_consumer(consumed: DataFrame, paths: ConsumerPaths, trigger: str | None
         batch = batch.persist()
         try:
             accepted = batch.filter(F.col("reason").isNull())
-            if store_format == "mongodb":
-                (accepted.select(*STORE_COLUMNS).write.format("mongodb")
-                 .options(**(store_options or {})).mode("append").save())
-            else:
-                write_batch(accepted.select(*STORE_COLUMNS), paths.store, batch_id, store_format,
-                            store_options)
+            write_event_store(accepted.select(*STORE_COLUMNS), batch_id, store_format,
+                              paths.store, store_options)
             write_batch(batch.filter(F.col("reason").isNotNull())
                         .select(*MESSAGE_KEY, "reason", "value_text"), paths.rejects, batch_id)
             processed = batch.agg(F.count(F.lit(1)).alias("processed"))
