@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.operators.events import MESSAGE_KEY, value_text
+from clickpulse.operators.events import MESSAGE_KEY, parse_distinct, value_text
 from clickpulse.operators.ordering import running_max_before
 
 
@@ -49,22 +49,25 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """Payloads whose exact bytes occur in two or more distinct messages.
 
-    Copies of a message are identical rows, so ``distinct`` removes them.
-    Two passes keep the big shuffles narrow: distinct messages are grouped
-    by a 256-bit digest of the payload (a few dozen bytes per row instead
-    of the payload), and only digests seen twice or more are joined back to
-    their payloads, which are then grouped exactly by their bytes.
+    The big shuffles stay narrow: each distinct message is reduced to its
+    key, broker time and a 256-bit digest of the payload (hashed once), the
+    digests seen twice or more give the keys of candidate messages, and
+    only those messages' payloads are fetched again (a semi join on the
+    key) and grouped exactly by their bytes, so a digest collision can never
+    merge different payloads.
     """
-    hashed = (messages.filter(F.col("value").isNotNull())
-              .select(*MESSAGE_KEY, "kafka_ts", F.sha2(F.col("value"), 256).alias("digest"))
-              .distinct())
-    candidates = (hashed.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
-                  .filter(F.col("n") >= 2).select("digest"))
+    def digest(frame: DataFrame) -> DataFrame:
+        return (frame.filter(F.col("value").isNotNull())
+                .select(*MESSAGE_KEY, "kafka_ts", F.sha2(F.col("value"), 256).alias("digest")))
+
+    hashed = parse_distinct(messages, digest)
+    repeated = (hashed.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") >= 2).select("digest"))
+    candidate_keys = hashed.join(repeated, "digest", "left_semi").select(*MESSAGE_KEY)
     payloads = (messages.filter(F.col("value").isNotNull())
-                .select(*MESSAGE_KEY, "kafka_ts", "value",
-                        F.sha2(F.col("value"), 256).alias("digest"))
-                .join(candidates, on="digest", how="left_semi")
-                .distinct())
+                .select(*MESSAGE_KEY, "kafka_ts", "value")
+                .join(candidate_keys, MESSAGE_KEY, "left_semi")
+                .dropDuplicates(MESSAGE_KEY))
     return (payloads.groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("kafka_ts").alias("first_kafka_ts"),
