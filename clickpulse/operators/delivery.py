@@ -3,10 +3,11 @@
 The log has one row per send (a repeated ``event_id`` is the same send
 logged twice). Per-tick measures take one pass over the log: each send
 contributes to at most three tick buckets (the first tick at or after its
-send, its consumption, and the later of the two), the buckets are
-aggregated per pipeline and tick (map-side partial aggregation), and
-cumulative or trailing-range sums run over the small, gap-filled series of
-one row per pipeline and tick.
+send, its consumption, and the later of the two), and the buckets are
+aggregated per pipeline and tick (map-side partial aggregation). Running
+sums then run per pipeline and day with a carry from earlier days, and
+trailing-range sums spread each bucket to the few ticks whose range covers
+it, so no task holds a pipeline's whole history.
 """
 
 from __future__ import annotations
@@ -78,70 +79,102 @@ def tick_buckets(deliveries: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
             .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS + DELAY_COLUMNS]))
 
 
-def tick_series(log: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
-    """Contiguous per-pipeline tick series of bucket counts, with ``_grid``
-    marking the pipeline's report ticks.
+DAY_MS = 86_400_000
 
-    The report ticks run from the first tick at or after a pipeline's first
-    send to the first tick at or after its last send or consumption. Gaps
-    between buckets are filled with zero rows, so trailing ranges and
-    running sums are plain windows over one row per tick; buckets before
-    the first report tick (consumed before the first send) are kept for
-    the running sums. Everything after the single pass over the log works
-    on the small bucket table.
+
+def report_ticks(buckets: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
+    """The report ticks of each pipeline: every tick from the first at or
+    after its first send to the first at or after its last send or
+    consumption, generated one day at a time (``_day`` column)."""
+    bounds = buckets.groupBy("pipeline_id").agg(
+        F.min(F.when(F.col("sent") > 0, F.col("tick_ms"))).alias("_lo"),
+        F.max("tick_ms").alias("_hi"))
+    def day_of(column: str):
+        return F.floor(F.col(column) / F.lit(DAY_MS)).cast("long")
+
+    days = bounds.select("pipeline_id", "_lo", "_hi",
+                         F.explode(F.sequence(day_of("_lo"), day_of("_hi"))).alias("_day"))
+    first = F.greatest(F.col("_lo"), F.col("_day") * F.lit(DAY_MS))
+    last = F.least(F.col("_hi"), (F.col("_day") + 1) * F.lit(DAY_MS) - F.lit(tick_ms))
+    return days.select("pipeline_id", "_day",
+                       F.explode(tick_grid(first, last, tick_ms)).alias("tick_ms"))
+
+
+def _running(buckets: DataFrame, grid: DataFrame, columns: list[str]) -> DataFrame:
+    """Running sums of bucket columns at every report tick.
+
+    Sums run inside each (pipeline, day); the days before carry in from a
+    running sum over one row per pipeline and day. Buckets before the
+    first report tick (consumed before the first send) count too.
     """
+    dated = buckets.withColumn("_day", F.floor(F.col("tick_ms") / F.lit(DAY_MS)).cast("long"))
+    zero_days = grid.select("pipeline_id", "_day").distinct().select(
+        "pipeline_id", "_day", *[F.lit(0).cast("long").alias(c) for c in columns])
+    per_day = (dated.groupBy("pipeline_id", "_day").agg(*[F.sum(c).alias(c) for c in columns])
+               .unionByName(zero_days)
+               .groupBy("pipeline_id", "_day").agg(*[F.sum(c).alias(c) for c in columns]))
+    before = (Window.partitionBy("pipeline_id").orderBy("_day")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = per_day.select("pipeline_id", "_day", *[
+        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_carry_{c}") for c in columns])
+    rows = (grid.withColumn("_grid", F.lit(True))
+            .join(dated.select("pipeline_id", "_day", "tick_ms", *columns),
+                  ["pipeline_id", "_day", "tick_ms"], "full"))
+    inside = (Window.partitionBy("pipeline_id", "_day").orderBy("tick_ms")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = rows.join(carried, ["pipeline_id", "_day"]).select(
+        "pipeline_id", "tick_ms", F.coalesce("_grid", F.lit(False)).alias("_grid"),
+        *[(F.sum(F.coalesce(c, F.lit(0))).over(inside) + F.col(f"_carry_{c}")).alias(c)
+          for c in columns])
+    return summed.filter("_grid").drop("_grid")
+
+
+def _trailing(buckets: DataFrame, grid: DataFrame, columns: list[str], range_ms: int,
+              tick_ms: int = TICK_MS) -> DataFrame:
+    """Sums of bucket columns over the trailing ``range_ms`` of every report
+    tick. Each bucket is spread to the ticks whose range covers it, so no
+    window over a pipeline's ticks is needed."""
+    spread = buckets.select(
+        "pipeline_id", *columns,
+        F.explode(F.sequence(F.col("tick_ms"), F.col("tick_ms") + F.lit(range_ms - tick_ms),
+                             F.lit(tick_ms).cast("long"))).alias("tick_ms"))
+    sums = spread.groupBy("pipeline_id", "tick_ms").agg(*[F.sum(c).alias(c) for c in columns])
+    return (grid.select("pipeline_id", "tick_ms").join(sums, ["pipeline_id", "tick_ms"], "left")
+            .select("pipeline_id", "tick_ms", *[F.coalesce(c, F.lit(0)).alias(c) for c in columns]))
+
+
+def _buckets_and_grid(log: DataFrame, tick_ms: int) -> tuple[DataFrame, DataFrame]:
     buckets = tick_buckets(distinct_deliveries(log), tick_ms)
-    per_pipeline = Window.partitionBy("pipeline_id")
-    ordered = Window.partitionBy("pipeline_id").orderBy("tick_ms")
-    marked = (buckets
-              .withColumn("_first", F.min(F.when(F.col("sent") > 0, F.col("tick_ms"))).over(per_pipeline))
-              .withColumn("_next", F.lead("tick_ms").over(ordered)))
-    gap_end = F.coalesce(F.col("_next") - F.lit(tick_ms), F.col("tick_ms"))
-    filled = marked.select(
-        "pipeline_id", "_first", "tick_ms", *COUNT_COLUMNS, *DELAY_COLUMNS,
-        F.explode(tick_grid(F.col("tick_ms"), gap_end, tick_ms)).alias("_t"))
-    counts = [F.when(F.col("_t") == F.col("tick_ms"), F.col(c)).otherwise(F.lit(0)).alias(c)
-              for c in COUNT_COLUMNS + DELAY_COLUMNS]
-    return filled.select("pipeline_id", F.col("_t").alias("tick_ms"),
-                         (F.col("_t") >= F.col("_first")).alias("_grid"), *counts)
+    return buckets, report_ticks(buckets, tick_ms)
 
 
 def delivery_ticks(log: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
     """The report ticks of each pipeline."""
-    return tick_series(log, tick_ms).filter("_grid").select("pipeline_id", "tick_ms")
+    _, grid = _buckets_and_grid(log, tick_ms)
+    return grid.select("pipeline_id", "tick_ms")
 
 
 def delivery_counters(log: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
     """Cumulative sent, failed and consumed counts per pipeline at each tick."""
-    running = (Window.partitionBy("pipeline_id").orderBy("tick_ms")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (tick_series(log, tick_ms)
-            .select("pipeline_id", "tick_ms", "_grid",
-                    *[F.sum(c).over(running).alias(c) for c in ("sent", "failed", "processed")])
-            .filter("_grid").drop("_grid"))
+    buckets, grid = _buckets_and_grid(log, tick_ms)
+    return _running(buckets, grid, ["sent", "failed", "processed"])
 
 
 def delivery_backlog(log: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
     """Successful sends not yet consumed at each tick."""
-    running = (Window.partitionBy("pipeline_id").orderBy("tick_ms")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (tick_series(log, tick_ms)
-            .select("pipeline_id", "tick_ms", "_grid",
-                    (F.sum("ok_sent").over(running) - F.sum("done").over(running)).alias("backlog"))
-            .filter("_grid").drop("_grid"))
+    buckets, grid = _buckets_and_grid(log, tick_ms)
+    running = _running(buckets, grid, ["ok_sent", "done"])
+    return running.select("pipeline_id", "tick_ms", (F.col("ok_sent") - F.col("done")).alias("backlog"))
 
 
 def delivery_rates(log: DataFrame, range_ms: int = 60_000, tick_ms: int = TICK_MS) -> DataFrame:
     """Trailing per-second send, failure and consumption rates at each tick."""
-    trailing = (Window.partitionBy("pipeline_id").orderBy("tick_ms")
-                .rangeBetween(-(range_ms - tick_ms), 0))
+    buckets, grid = _buckets_and_grid(log, tick_ms)
     seconds = range_ms / 1000.0
-    return (tick_series(log, tick_ms)
-            .select("pipeline_id", "tick_ms", "_grid",
-                    (F.sum("sent").over(trailing) / seconds).alias("in_rate"),
-                    (F.sum("failed").over(trailing) / seconds).alias("failed_rate"),
-                    (F.sum("processed").over(trailing) / seconds).alias("out_rate"))
-            .filter("_grid").drop("_grid"))
+    sums = _trailing(buckets, grid, ["sent", "failed", "processed"], range_ms, tick_ms)
+    return sums.select("pipeline_id", "tick_ms", (F.col("sent") / seconds).alias("in_rate"),
+                       (F.col("failed") / seconds).alias("failed_rate"),
+                       (F.col("processed") / seconds).alias("out_rate"))
 
 
 def delay_histogram(log: DataFrame, bounds_ms: list[int] = DELAY_BOUNDS_MS) -> DataFrame:
@@ -168,17 +201,14 @@ def delay_p95_from_log(log: DataFrame, q: float = 0.95, range_ms: int = 300_000,
     bound; a tick sums the buckets of its trailing range and interpolates
     the quantile from those cumulative counts.
     """
-    trailing = (Window.partitionBy("pipeline_id").orderBy("tick_ms")
-                .rangeBetween(-(range_ms - tick_ms), 0))
+    buckets, grid = _buckets_and_grid(log, tick_ms)
     cols = DELAY_COLUMNS + ["processed"]
-    summed = tick_series(log, tick_ms).select(
-        "pipeline_id", "tick_ms", "_grid", *[F.sum(c).over(trailing).alias(c) for c in cols])
+    summed = _trailing(buckets, grid, cols, range_ms, tick_ms)
     les = [float(b) for b in DELAY_BOUNDS_MS] + [float("inf")]
     hist = F.array(*[F.struct(F.lit(le).alias("le"), F.col(c).cast("double").alias("c"))
                      for le, c in zip(les, cols)])
-    return (summed.filter("_grid")
-            .select("pipeline_id", "tick_ms", F.col("processed").alias("events"),
-                    histogram_quantile(q, hist).alias("p95_ms")))
+    return summed.select("pipeline_id", "tick_ms", F.col("processed").alias("events"),
+                         histogram_quantile(q, hist).alias("p95_ms"))
 
 
 def approx_delay_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -200,5 +230,5 @@ def approx_delay_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
 __all__ = [
     "DELAY_BUCKET_LABELS", "approx_delay_quantiles", "delay_histogram", "delay_p95_from_log",
     "delivery_backlog", "delivery_counters", "delivery_rates", "delivery_ticks",
-    "distinct_deliveries", "failed_send_rates", "processing_delays", "tick_buckets", "tick_series",
+    "distinct_deliveries", "failed_send_rates", "processing_delays", "report_ticks", "tick_buckets",
 ]

@@ -2,10 +2,14 @@
 
 import math
 
+import pytest
+
 from clickpulse.operators import delivery
 from clickpulse.schemas import DELIVERY_LOG
 
 BASE = 1_770_000_000_000 - (1_770_000_000_000 % 30_000)
+# Thirty seconds before a UTC midnight, so the same sends cross a day boundary.
+NEAR_MIDNIGHT = 1_770_076_800_000 - 30_000
 
 # event_id, pipeline, sent offset ms, ok, processed offset ms (None: never consumed).
 # Made-up sends covering clock skew, a long idle gap, failures and a duplicate.
@@ -22,16 +26,20 @@ LOG = [
 ]
 
 
-def _rows():
-    return [(e, p, BASE + s, ok, None if d is None else BASE + d) for e, p, s, ok, d in LOG]
+def _rows(base=BASE):
+    rows = [(e, p, base + s, ok, None if d is None else base + d) for e, p, s, ok, d in LOG]
+    # Two more made-up sends two days later, after an idle day.
+    rows += [(20, 5, base + 2 * 86_400_000 + 5_000, True, base + 2 * 86_400_000 + 9_000),
+             (21, 5, base + 2 * 86_400_000 + 65_000, False, None)]
+    return rows
 
 
 def _ceil(ms):
     return math.ceil(ms / 30_000) * 30_000
 
 
-def _brute():
-    events = {r[0]: r for r in _rows()}.values()
+def _brute(base=BASE):
+    events = {r[0]: r for r in _rows(base)}.values()
     out = {}
     for pipeline in {r[1] for r in events}:
         mine = [r for r in events if r[1] == pipeline]
@@ -48,14 +56,15 @@ def _brute():
     return out
 
 
-def test_counters_backlog_and_rates(spark):
-    log = spark.createDataFrame(_rows(), DELIVERY_LOG)
+@pytest.mark.parametrize("base", [BASE, NEAR_MIDNIGHT])
+def test_counters_backlog_and_rates(spark, base):
+    log = spark.createDataFrame(_rows(base), DELIVERY_LOG)
     counters = {(r.pipeline_id, r.tick_ms): (r.sent, r.failed, r.processed)
                 for r in delivery.delivery_counters(log).collect()}
     backlog = {(r.pipeline_id, r.tick_ms): r.backlog for r in delivery.delivery_backlog(log).collect()}
     rates = {(r.pipeline_id, r.tick_ms): (r.in_rate, r.out_rate)
              for r in delivery.delivery_rates(log).collect()}
-    want = _brute()
+    want = _brute(base)
     assert set(counters) == set(want) == set(backlog) == set(rates)
     for key, (sent, failed, processed, back, in_rate, out_rate) in want.items():
         assert counters[key] == (sent, failed, processed), key
@@ -67,7 +76,8 @@ def test_histogram_counts_negative_delays_everywhere(spark):
     log = spark.createDataFrame(_rows(), DELIVERY_LOG)
     hist = {(r.pipeline_id, r.le): (r["count"], r.delay_sum)
             for r in delivery.delay_histogram(log).collect()}
-    delays = [d - s for e, p, s, ok, d in {r[0]: r for r in LOG}.values() if p == 5 and d is not None]
+    delays = [d - s for e, p, s, ok, d in {r[0]: r for r in _rows()}.values()
+              if p == 5 and d is not None]
     assert hist[(5, "10")][0] == sum(x <= 10 for x in delays)
     assert hist[(5, "+Inf")] == (len(delays), sum(delays))
     assert hist[(5, "10")][0] >= 2  # both negative delays count in the first bucket
