@@ -77,7 +77,7 @@ def repeated_payloads(messages: DataFrame) -> DataFrame:
                     "copies", "first_kafka_ts", "last_kafka_ts"))
 
 
-def late_arrivals(events: DataFrame, delay_s: int = 60, bucket: str = "1 minute") -> DataFrame:
+def late_arrivals(events: DataFrame, delay_s: int = 60, bucket: str = "10 seconds") -> DataFrame:
     """Messages whose event time trails the latest event time already seen.
 
     Arrival order is ``kafka_ts`` then partition and offset. ``max_seen`` is
