@@ -34,9 +34,18 @@ REJECT_REASONS = ["malformed_json", "bad_timestamp", "bad_price"]
 PARSE_OPTIONS = {"mode": "PERMISSIVE"}
 
 
+def object_shaped(text: Column) -> Column:
+    """True when the text, apart from surrounding blanks, starts with '{' and
+    ends with '}'. Every JSON object does; Spark's JSON readers stop after
+    the first value, so this also turns an object followed by other text
+    (invalid JSON) into a malformed payload."""
+    return F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
+
+
 def strict_event(text: Column) -> Column:
-    """Struct of the five event fields typed the strict way (PERMISSIVE)."""
-    return F.from_json(text, STRICT_EVENT, PARSE_OPTIONS)
+    """Struct of the five event fields typed the strict way (PERMISSIVE); a
+    payload that is not shaped like an object gives NULL fields."""
+    return F.when(object_shaped(text), F.from_json(text, STRICT_EVENT, PARSE_OPTIONS))
 
 
 def _json_type(v: Column) -> Column:
@@ -57,8 +66,8 @@ def lenient_event(text: Column) -> Column:
     ``event_ts`` (the timestamp text read as an instant).
     """
     doc = F.try_parse_json(text)
-    # Valid JSON whose first non-blank character is '{' is an object.
-    is_object = doc.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+    # Valid JSON shaped like an object (see object_shaped) is an object.
+    is_object = doc.isNotNull() & object_shaped(text)
 
     def raw(name: str) -> Column:
         return F.try_variant_get(doc, f"$.{name}", "variant")
