@@ -42,6 +42,22 @@ def object_shaped(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
 
 
+def array_shaped(text: Column) -> Column:
+    """True when the text, apart from surrounding blanks, starts with '['
+    and ends with ']' (the array counterpart of :func:`object_shaped`)."""
+    return F.coalesce(text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$"), F.lit(False))
+
+
+def complete_json(text: Column, doc: Column) -> Column:
+    """True when ``doc`` (the parsed ``text``) is the whole text: an object
+    or array must also close at the end of the text."""
+    opens_object = F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+    opens_array = F.coalesce(text.rlike(r"^\s*\["), F.lit(False))
+    return (doc.isNotNull()
+            & (~opens_object | object_shaped(text))
+            & (~opens_array | array_shaped(text)))
+
+
 def strict_event(text: Column) -> Column:
     """Struct of the five event fields typed the strict way (PERMISSIVE); a
     payload that is not shaped like an object gives NULL fields."""

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.event_time import parse_iso_time
-from clickpulse.functions.json_fields import EVENT_FIELDS, strict_event
+from clickpulse.functions.json_fields import EVENT_FIELDS, complete_json, strict_event
 
 
 def _classified(files: DataFrame) -> DataFrame:
     doc = F.try_parse_json(F.col("body"))
+    valid = complete_json(F.col("body"), doc)
     kind = F.schema_of_variant(doc)
-    is_array = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
+    is_array = valid & F.coalesce(kind.startswith("ARRAY"), F.lit(False))
     elements = F.when(is_array, F.from_json(F.col("body"), "array<string>"))
-    status = (F.when(doc.isNull(), F.lit("invalid_json"))
+    status = (F.when(~valid, F.lit("invalid_json"))
               .when(~is_array, F.lit("not_array"))
               .when(F.size(elements) == 0, F.lit("empty"))
               .otherwise(F.lit("ok")))
