@@ -28,3 +28,24 @@ def running_max_before(frame: DataFrame, order_col: str, value_col: str, out_col
     return (grouped.join(carried, "_group")
             .withColumn(out_col, F.greatest("_carried", "_inside"))
             .drop("_group", "_inside", "_carried"))
+
+
+def previous_by_day(frame: DataFrame, keys: list[str], order_col: str, value_col: str,
+                    out_col: str, day: Column) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the previous row of the same key in
+    ``order_col`` order (NULL for a key's first row).
+
+    The ordered scan runs per (key, ``day``), so one key's rows are spread
+    over many tasks; a day's first row takes the last row of the key's
+    latest earlier day from a table of one row per key and day.
+    """
+    dated = frame.withColumn("_day", day)
+    within = Window.partitionBy(*keys, "_day").orderBy(order_col)
+    lagged = (dated.withColumn("_prev", F.lag(value_col).over(within))
+              .withColumn("_prev_order", F.lag(order_col).over(within)))
+    last_of_day = dated.groupBy(*keys, "_day").agg(F.max_by(value_col, order_col).alias("_last"))
+    by_key = Window.partitionBy(*keys).orderBy("_day")
+    carried = last_of_day.select(*keys, "_day", F.lag("_last").over(by_key).alias("_carry"))
+    joined = lagged.join(carried, [*keys, "_day"], "left")
+    previous = F.when(F.col("_prev_order").isNull(), F.col("_carry")).otherwise(F.col("_prev"))
+    return joined.withColumn(out_col, previous).drop("_day", "_prev", "_prev_order", "_carry")

@@ -9,15 +9,17 @@ joins shuffle small frames that share one hash partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.ticks import TICK_MS, tick_grid
 from clickpulse.operators.metrics import counter_rates, rate_signals
 from clickpulse.operators.offsets import consumer_lag
+from clickpulse.operators.ordering import previous_by_day
 from clickpulse.policy import DEFAULT_POLICY, Policy
 
 KEY = ["pipeline_id", "tick_ms"]
+DAY_MS = 86_400_000
 
 
 def replica_ticks(replicas: DataFrame, tick_ms: int = TICK_MS) -> DataFrame:
@@ -67,11 +69,13 @@ def rate_trend(signals: DataFrame) -> DataFrame:
     """Relative change of the input rate since the previous tick.
 
     The previous rate starts at 0.0, so the first tick's trend is ten times
-    its input rate (the denominator is floored at 0.1).
+    its input rate (the denominator is floored at 0.1). The lookup of the
+    previous tick is split by day (see
+    :func:`clickpulse.operators.ordering.previous_by_day`).
     """
-    by_pipeline = Window.partitionBy("pipeline_id").orderBy("tick_ms")
-    prev = F.lag("in_rate", 1, 0.0).over(by_pipeline)
-    return (signals.withColumn("prev_rate", prev)
+    day = F.floor(F.col("tick_ms") / F.lit(DAY_MS)).cast("long")
+    previous = previous_by_day(signals, ["pipeline_id"], "tick_ms", "in_rate", "prev_rate", day)
+    return (previous.withColumn("prev_rate", F.coalesce(F.col("prev_rate"), F.lit(0.0)))
             .withColumn("trend", (F.col("in_rate") - F.col("prev_rate"))
                         / F.greatest(F.col("prev_rate"), F.lit(0.1))))
 

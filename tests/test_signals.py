@@ -72,3 +72,15 @@ def test_histogram_quantile_matches_brute_force(spark):
             assert got[i] is None
         else:
             assert got[i] == pytest.approx(want, rel=1e-12)
+
+
+def test_previous_rate_crosses_midnight_and_idle_days(spark):
+    from clickpulse.operators.signals import rate_trend
+    midnight = 1_770_076_800_000
+    # Made-up ticks: two before a UTC midnight, one after, one two days later.
+    ticks = [(1, midnight - 60_000, 1.0), (1, midnight - 30_000, 2.0), (1, midnight, 4.0),
+             (1, midnight + 2 * 86_400_000, 8.0), (2, midnight, 3.0)]
+    signals = spark.createDataFrame(ticks, "pipeline_id long, tick_ms long, in_rate double")
+    got = {(r.pipeline_id, r.tick_ms): r.prev_rate for r in rate_trend(signals).collect()}
+    assert got == {(1, midnight - 60_000): 0.0, (1, midnight - 30_000): 1.0, (1, midnight): 2.0,
+                   (1, midnight + 2 * 86_400_000): 4.0, (2, midnight): 0.0}
