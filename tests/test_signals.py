@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.functions.histogram import histogram_quantile
-from clickpulse.operators.signals import risk_scores
+from clickpulse.operators.signals import rate_trend, risk_scores
 from clickpulse.policy import Policy
 
 # lag, p95_ms, in_rate, prev_rate, replicas, max_replicas -> risk
@@ -75,7 +75,6 @@ def test_histogram_quantile_matches_brute_force(spark):
 
 
 def test_previous_rate_crosses_midnight_and_idle_days(spark):
-    from clickpulse.operators.signals import rate_trend
     midnight = 1_770_076_800_000
     # Made-up ticks: two before a UTC midnight, one after, one two days later.
     ticks = [(1, midnight - 60_000, 1.0), (1, midnight - 30_000, 2.0), (1, midnight, 4.0),
