@@ -24,33 +24,15 @@ from clickpulse.functions.json_fields import (
 
 MESSAGE_KEY = ["partition_id", "msg_offset"]
 
-# Catalogs above this many rows are joined with a shuffle instead of being
-# broadcast to every task.
-CATALOG_BROADCAST_MAX_ROWS = 2_000_000
-
-
-def is_narrow(frame: DataFrame) -> bool:
-    """True when a scan arrives in fewer partitions than the cluster has cores
-    (for example a table stored as one unsplittable row group)."""
-    return frame.rdd.getNumPartitions() < frame.sparkSession.sparkContext.defaultParallelism
-
 
 def parse_distinct(messages: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a row-wise ``parse`` to messages and keep one row per
     (partition_id, msg_offset).
 
     Rows landed under the same key are identical copies, and so are their
-    parsed forms. For a wide scan (the normal case at scale) the parsed rows
-    are deduplicated with a hash ``distinct``, which aggregates map-side and
-    lets later filters on parsed fields reach the scan, so that only
-    matching rows are shuffled. A narrow scan is first hash-spread by the
-    message key so that parsing runs on every core; the key-based dedup then
-    needs no shuffle of its own and keeps later filters above the parse.
+    parsed forms; columns that a query does not read never enter the shuffle.
     """
-    if is_narrow(messages):
-        target = messages.sparkSession.sparkContext.defaultParallelism
-        return parse(messages.repartition(target, *MESSAGE_KEY)).dropDuplicates(MESSAGE_KEY)
-    return parse(messages).distinct()
+    return parse(messages).dropDuplicates(MESSAGE_KEY)
 
 
 def value_text(value: Column) -> Column:
@@ -132,23 +114,13 @@ def split_rejects(coerced: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def catalog_fits_broadcast(catalog: DataFrame, max_rows: int = CATALOG_BROADCAST_MAX_ROWS) -> bool:
-    """Size check before broadcasting: counts at most ``max_rows + 1`` rows."""
-    return catalog.limit(max_rows + 1).count() <= max_rows
-
-
-def enrich(events: DataFrame, catalog: DataFrame, broadcast_catalog: bool | None = None) -> DataFrame:
+def enrich(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left equi-join of events with the catalog on exact ``product_id``.
 
     Every matching catalog row yields a row, so a repeated catalog key
     repeats its events; an unknown or NULL product gets a NULL category.
-    The catalog is broadcast when it passes the size check (it is a small,
-    fixed dimension); otherwise the join shuffles and adaptive execution
-    splits skewed product partitions.
+    Spark broadcasts the catalog while it is under the session's byte
+    threshold; beyond it the join shuffles and skewed products are split.
     """
     dim = catalog.select("product_id", "category")
-    if broadcast_catalog is None:
-        broadcast_catalog = catalog_fits_broadcast(dim)
-    if broadcast_catalog:
-        dim = F.broadcast(dim)
     return events.join(dim, on="product_id", how="left")

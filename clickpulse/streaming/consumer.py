@@ -22,7 +22,7 @@ from clickpulse.functions.json_fields import lenient_event, reject_reason
 from clickpulse.operators.events import MESSAGE_KEY, value_text
 from clickpulse.sinks.batches import write_batch
 from clickpulse.sinks.store import write_event_store
-from clickpulse.streaming.ingest import spread_messages
+from clickpulse.streaming.ingest import drop_redelivered
 from clickpulse.streaming.runner import await_all, with_trigger
 
 STORE_COLUMNS = [*MESSAGE_KEY, "user_id", "event_type", "product_id", "timestamp", "price"]
@@ -41,26 +41,19 @@ class ConsumerPaths:
                              f"{root}/checkpoints/consumer")
 
 
-def consumed_messages(messages: DataFrame, dedup_delay: str = "1 hour",
-                      spread: bool = False, dedupe: bool = True) -> DataFrame:
+def consumed_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct messages typed leniently, with reject reason and event time.
 
-    ``spread`` hash-spreads a poorly splitting source on the dedup key
-    first (see :func:`clickpulse.streaming.ingest.spread_messages`);
     ``dedupe=False`` skips removing landed copies (a Kafka source never
     repeats an offset).
     """
-    if spread:
-        messages = spread_messages(messages)
     text = value_text(F.col("value"))
     typed = messages.select(*MESSAGE_KEY, "kafka_ts", text.alias("value_text"),
                             lenient_event(text).alias("e"))
     flat = typed.select(*MESSAGE_KEY, "kafka_ts", "value_text",
                         "e.user_id", "e.event_type", "e.product_id", "e.timestamp", "e.price",
                         "e.event_ts", reject_reason(F.col("e")).alias("reason"))
-    if not dedupe:
-        return flat
-    return flat.withWatermark("kafka_ts", dedup_delay).dropDuplicates([*MESSAGE_KEY, "kafka_ts"])
+    return drop_redelivered(flat) if dedupe else flat
 
 
 def batch_delay_buckets(accepted: DataFrame, batch_id: int) -> DataFrame:

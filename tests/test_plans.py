@@ -20,19 +20,17 @@ def _plan(frame) -> str:
     return buffer.getvalue()
 
 
-def test_enrichment_broadcasts_the_checked_catalog(spark):
-    plan = _plan(event_plans.enriched_events(spark, data_dir("sf0.001")))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
-
-
-def test_large_catalog_is_not_broadcast(spark):
+def test_enrichment_leaves_the_join_to_the_size_threshold(spark):
     folder = data_dir("sf0.001")
     catalog = read_table(spark, folder, "products")
     typed = ev.strict_events(read_table(spark, folder, "event_messages"))
-    assert not ev.catalog_fits_broadcast(catalog, max_rows=10)
-    plan = _plan(ev.enrich(typed, catalog, broadcast_catalog=False))
-    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
+    assert "BroadcastHashJoin" in _plan(ev.enrich(typed, catalog))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        assert "BroadcastHashJoin" not in _plan(ev.enrich(typed, catalog))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_series_selection_is_pushed_into_the_scan(spark):

@@ -80,3 +80,29 @@ def test_date_partitioned_lake_prunes_by_day(spark, tmp_path):
     with contextlib.redirect_stdout(plan):
         april.explain()
     assert "PartitionFilters: [isnotnull(event_date" in plan.getvalue()
+
+
+def test_late_and_repeated_deliveries_land_exactly_once(spark, tmp_path):
+    """Three micro-batches, made up for the test: a message whose broker time
+    is hours behind the others, and a copy that arrives long after its original."""
+    import datetime as dt
+
+    from clickpulse.schemas import EVENT_MESSAGES
+    from clickpulse.sinks.batches import read_batches
+    from clickpulse.streaming import consumer, ingest
+
+    def message(offset, hour):
+        text = '{"user_id":"U%d","event_type":"purchase","product_id":"P1","timestamp":"2026-02-05T09:00:00Z"}'
+        return (0, offset, dt.datetime(2026, 2, 5, hour), (text % offset).encode())
+
+    source = str(tmp_path / "topic")
+    catalog = spark.createDataFrame([("P1", "Garden")], "product_id string, category string")
+    paths = ingest.IngestPaths.under(str(tmp_path / "ingest"))
+    stored = consumer.ConsumerPaths.under(str(tmp_path / "consumer"))
+    for batch in ([message(1, 12), message(2, 13)], [message(3, 7)], [message(1, 12), message(4, 14)]):
+        spark.createDataFrame(batch, EVENT_MESSAGES).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(EVENT_MESSAGES).parquet(source)
+        ingest.run_ingest(spark, stream, catalog, paths)
+        consumer.run_consumer(consumer.consumed_messages(stream), stored)
+    for rows in (spark.read.parquet(paths.lake), read_batches(spark, stored.store)):
+        assert sorted(row.user_id for row in rows.collect()) == ["U1", "U2", "U3", "U4"]
