@@ -12,9 +12,9 @@ tick seen.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -50,56 +50,52 @@ class DecisionState:
     last_tick: int | None = None
 
 
-def _undefined(risk) -> bool:
-    return risk is None or (isinstance(risk, float) and math.isnan(risk))
+_ACTIONS = {1: "scale_up", 0: "hold", -1: "scale_down"}
+
+
+def _readings(ticks: pd.DataFrame, policy: Policy) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each tick says on its own: its direction (1 above the upper
+    threshold, -1 below the lower one, else 0), the confirmations that this
+    direction needs and the replicas it then asks for."""
+    risk, replicas = ticks["risk"].astype("float64"), ticks["replicas"].to_numpy("int64")
+    way = (risk > policy.up_threshold).to_numpy(int) - (risk < policy.down_threshold).to_numpy(int)
+    needed = np.where(way > 0, policy.up_confirm, policy.down_confirm)
+    asked = np.where(way > 0, np.minimum(replicas + policy.step_up, policy.max_replicas),
+                     np.maximum(replicas - policy.step_down, policy.min_replicas))
+    return way, needed, np.where(way == 0, replicas, asked)
 
 
 def decide(ticks: pd.DataFrame, state: DecisionState, policy: Policy) -> pd.DataFrame:
     """Apply the rule to one pipeline's ticks, updating ``state`` in place.
 
-    Ticks at or before ``state.last_tick`` were decided already and are
-    skipped, which makes replays after a restart harmless.
+    Only one of the two counters can be above zero, so a signed run length
+    stands for both. Ticks at or before ``state.last_tick`` were decided
+    already and are skipped, which makes replays after a restart harmless.
     """
-    ordered = ticks.sort_values("tick_ms", kind="stable")
-    out = []
-    for pipeline_id, tick, risk, replicas in zip(ordered["pipeline_id"], ordered["tick_ms"],
-                                                 ordered["risk"], ordered["replicas"]):
-        tick = int(tick)
-        if state.last_tick is not None and tick <= state.last_tick:
+    fresh = ticks.sort_values("tick_ms", kind="stable").drop_duplicates("tick_ms")
+    if state.last_tick is not None:
+        fresh = fresh[fresh["tick_ms"] > state.last_tick]
+    run, resting_until, decided = state.up_hits - state.down_hits, state.cooldown_until, []
+    for tick, now, way, needed, asked in zip(fresh["tick_ms"].tolist(), fresh["replicas"].tolist(),
+                                             *(x.tolist() for x in _readings(fresh, policy))):
+        if resting_until is not None and tick < resting_until:
+            decided.append((now, "cooldown", run))
             continue
-        replicas = int(replicas)
-        risk = None if _undefined(risk) else float(risk)
-        desired = replicas
-        if state.cooldown_until is not None and tick < state.cooldown_until:
-            action = "cooldown"
-        else:
-            if risk is not None and risk > policy.up_threshold:
-                state.up_hits += 1
-                state.down_hits = 0
-                if state.up_hits >= policy.up_confirm:
-                    desired = min(policy.max_replicas, replicas + policy.step_up)
-            elif risk is not None and risk < policy.down_threshold:
-                state.down_hits += 1
-                state.up_hits = 0
-                if state.down_hits >= policy.down_confirm:
-                    desired = max(policy.min_replicas, replicas - policy.step_down)
-            else:
-                state.up_hits = 0
-                state.down_hits = 0
-            if desired != replicas:
-                action = "scale_up" if desired > replicas else "scale_down"
-                state.up_hits = 0
-                state.down_hits = 0
-                state.cooldown_until = tick + policy.cooldown_ms
-            else:
-                action = "hold"
-        state.last_tick = tick
-        out.append((int(pipeline_id), tick, risk, replicas, desired, action,
-                    state.up_hits, state.down_hits))
-    frame = pd.DataFrame(out, columns=DECISION_COLUMNS)
-    return frame.astype({"pipeline_id": "int64", "tick_ms": "int64", "risk": "float64",
-                         "replicas": "int32", "desired": "int32", "up_hits": "int32",
-                         "down_hits": "int32"})
+        run = run + way if run * way > 0 else way
+        desired = asked if abs(run) >= needed else now
+        change = (desired > now) - (desired < now)
+        if change:
+            run, resting_until = 0, tick + policy.cooldown_ms
+        decided.append((desired, _ACTIONS[change], run))
+    runs = np.array([run for *_, run in decided], dtype="int32")
+    if decided:
+        state.up_hits, state.down_hits = max(run, 0), max(-run, 0)
+        state.cooldown_until, state.last_tick = resting_until, int(fresh["tick_ms"].iloc[-1])
+    frame = fresh[["pipeline_id", "tick_ms", "risk", "replicas"]].reset_index(drop=True).assign(
+        desired=[desired for desired, *_ in decided], action=[action for _, action, _ in decided],
+        up_hits=np.maximum(runs, 0), down_hits=np.maximum(-runs, 0))
+    return frame[DECISION_COLUMNS].astype({"pipeline_id": "int64", "tick_ms": "int64", "risk": "float64",
+                                           "replicas": "int32", "desired": "int32", "action": "object"})
 
 
 # Offset added to a saturated counter in a second simulation: rows whose
