@@ -31,31 +31,23 @@ REJECT_REASONS = ["malformed_json", "bad_timestamp", "bad_price"]
 # An explicit option map keeps the optimizer from splitting one parse into a
 # separate single-field parse per extracted field; the parsed struct is
 # then computed once per row and shared by every field.
-PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
-def object_shaped(text: Column) -> Column:
-    """True when the text, apart from surrounding blanks, starts with '{' and
-    ends with '}'. Every JSON object does; Spark's JSON readers stop after
-    the first value, so this also turns an object followed by other text
-    (invalid JSON) into a malformed payload."""
-    return F.coalesce(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.lit(False))
+def single_value(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else. Spark's readers
+    stop after the first value; put into an array, anything after it shows."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
-def array_shaped(text: Column) -> Column:
-    """True when the text, apart from surrounding blanks, starts with '['
-    and ends with ']' (the array counterpart of :func:`object_shaped`)."""
-    return F.coalesce(text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$"), F.lit(False))
+def object_shaped(text: Column) -> Column:
+    """True when the text is one JSON value that opens with a brace."""
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & single_value(text)
 
 
 def complete_json(text: Column, doc: Column) -> Column:
-    """True when ``doc`` (the parsed ``text``) is the whole text: an object
-    or array must also close at the end of the text."""
-    opens_object = F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
-    opens_array = F.coalesce(text.rlike(r"^\s*\["), F.lit(False))
-    return (doc.isNotNull()
-            & (~opens_object | object_shaped(text))
-            & (~opens_array | array_shaped(text)))
+    """True when ``doc`` (the parsed ``text``) is the whole text."""
+    return doc.isNotNull() & single_value(text)
 
 
 def strict_event(text: Column) -> Column:
