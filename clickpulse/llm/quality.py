@@ -117,7 +117,7 @@ def train(sample: DataFrame) -> FactorisationMachine:
 
     made = map_texts(sample, compute, [StructField("feature", ArrayType(IntegerType())),
                                        StructField("value", ArrayType(FloatType()))])
-    table = made.orderBy("doc_id").select("label", "feature", "value").toPandas()
+    table = made.orderBy("doc_id").select("label", "feature", "value").toArrow().to_pandas()
     return fit(list(zip(table.feature, table.value)), table.label.to_numpy(np.float64))
 
 
