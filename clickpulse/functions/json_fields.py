@@ -8,8 +8,8 @@ Two typings exist, as in the original pipeline:
   row of NULLs.
 * **lenient** - the document consumer accepts a price given as any JSON
   number or as a string holding a decimal number, and keeps the timestamp as
-  the original text. The payload is parsed once into a VARIANT so that the
-  JSON type of each field (string, number, null, ...) is known exactly.
+  the original text. Both are parsed as VARIANT, so that their JSON type
+  (string, number, null, ...) is known exactly.
 """
 
 from pyspark.sql import Column
@@ -19,7 +19,6 @@ from clickpulse.schemas import STRICT_EVENT
 from clickpulse.functions.event_time import parse_iso_time
 
 EVENT_FIELDS = ["user_id", "event_type", "product_id", "timestamp", "price"]
-TEXT_FIELDS = ["user_id", "event_type", "product_id"]
 
 # A decimal number written as text, blanks around it allowed.
 DECIMAL_TEXT_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -31,13 +30,23 @@ REJECT_REASONS = ["malformed_json", "bad_timestamp", "bad_price"]
 # An explicit option map keeps the optimizer from splitting one parse into a
 # separate single-field parse per extracted field; the parsed struct is
 # then computed once per row and shared by every field.
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Text fields keep a number's text; the VARIANT fields keep their JSON type.
+LENIENT_EVENT = ("user_id string, event_type string, product_id string, timestamp variant, price variant, "
+                 "_malformed string")
 
 
 def single_value(text: Column) -> Column:
-    """True when the text is one JSON value and nothing else. Spark's readers
-    stop after the first value; put into an array, anything after it shows."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """True when the text is one JSON value and nothing else.
+
+    Spark's readers stop after the first value. Put into an array, a second
+    value shows in the length; a bracket that closes the array early hides
+    the element added after it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def object_shaped(text: Column) -> Column:
@@ -45,9 +54,32 @@ def object_shaped(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & single_value(text)
 
 
-def complete_json(text: Column, doc: Column) -> Column:
-    """True when ``doc`` (the parsed ``text``) is the whole text."""
-    return doc.isNotNull() & single_value(text)
+def array_elements(text: Column) -> Column:
+    """Elements of a JSON array, each as compact JSON text; NULL for any
+    other text.
+
+    Strings keep their quotes and ``null`` its name, so an element parses to
+    the same value as in the array. In an array where some object repeats a
+    field, the types of its plain elements are unknown: a string that reads as
+    JSON itself then loses its quotes.
+    """
+    texts = F.when(single_value(text), F.from_json(text, "array<string>", PARSE_OPTIONS))
+    values = F.from_json(text, "array<variant>", PARSE_OPTIONS)
+
+    def element(value: Column, i: Column) -> Column:
+        wrapped = F.to_json(F.struct(value.alias("v")))
+        quoted = F.substr(wrapped, F.lit(len('{"v":') + 1), F.length(wrapped) - len('{"v":}'))
+        kind = F.schema_of_variant(F.get(values, i))
+        is_string = F.coalesce(kind == "STRING", ~single_value(value))
+        return F.when(value.isNull(), F.lit("null")).when(is_string, quoted).otherwise(value)
+
+    return F.transform(texts, element)
+
+
+def valid_json(text: Column) -> Column:
+    """True when the text is one valid JSON value of any kind."""
+    return single_value(text) & F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+                                            PARSE_OPTIONS).isNotNull()
 
 
 def strict_event(text: Column) -> Column:
@@ -73,32 +105,24 @@ def lenient_event(text: Column) -> Column:
     (double), ``price_ok`` (false when a price is present but unusable) and
     ``event_ts`` (the timestamp text read as an instant).
     """
-    doc = F.try_parse_json(text)
-    # Valid JSON shaped like an object (see object_shaped) is an object.
-    is_object = doc.isNotNull() & object_shaped(text)
-
-    def raw(name: str) -> Column:
-        return F.try_variant_get(doc, f"$.{name}", "variant")
-
-    texts = {name: F.try_variant_get(doc, f"$.{name}", "string") for name in TEXT_FIELDS}
+    event = F.from_json(text, LENIENT_EVENT, PARSE_OPTIONS | {"columnNameOfCorruptRecord": "_malformed"})
+    is_object = object_shaped(text) & event["_malformed"].isNull()
 
-    ts_raw = raw("timestamp")
-    timestamp = F.when(_json_type(ts_raw) == "STRING",
-                       F.try_variant_get(doc, "$.timestamp", "string"))
+    timestamp = F.when(_json_type(event["timestamp"]) == "STRING",
+                       F.try_variant_get(event["timestamp"], "$", "string"))
 
-    price_raw = raw("price")
-    price_type = _json_type(price_raw)
-    price_text = F.try_variant_get(doc, "$.price", "string")
+    price_type = _json_type(event["price"])
+    price_text = F.try_variant_get(event["price"], "$", "string")
     price_is_text_number = (price_type == "STRING") & price_text.rlike(DECIMAL_TEXT_PATTERN)
-    price = (F.when(_is_json_number(price_type), F.try_variant_get(doc, "$.price", "double"))
+    price = (F.when(_is_json_number(price_type), F.try_variant_get(event["price"], "$", "double"))
              .when(price_is_text_number, F.trim(price_text).try_cast("double")))
     price_ok = price_type.isNull() | (price_type == "VOID") | price.isNotNull()
 
     return F.struct(
         is_object.alias("is_object"),
-        texts["user_id"].alias("user_id"),
-        texts["event_type"].alias("event_type"),
-        texts["product_id"].alias("product_id"),
+        event["user_id"].alias("user_id"),
+        event["event_type"].alias("event_type"),
+        event["product_id"].alias("product_id"),
         timestamp.alias("timestamp"),
         price.alias("price"),
         price_ok.alias("price_ok"),

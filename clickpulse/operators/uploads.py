@@ -1,9 +1,7 @@
 """Uploaded JSON event files: classification and one row per array element.
 
-The body is parsed once as a VARIANT to learn whether it is a JSON array,
-and once as ``array<string>`` to obtain each element's own JSON text with
-its field order and number spelling intact. Elements are then typed like
-topic messages.
+Each element keeps its own JSON text, with its field order intact, and is then
+typed like a topic message.
 """
 
 from __future__ import annotations
@@ -12,20 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.event_time import parse_iso_time
-from clickpulse.functions.json_fields import EVENT_FIELDS, complete_json, strict_event
+from clickpulse.functions.json_fields import EVENT_FIELDS, array_elements, strict_event, valid_json
 
 
 def _classified(files: DataFrame) -> DataFrame:
-    doc = F.try_parse_json(F.col("body"))
-    valid = complete_json(F.col("body"), doc)
-    kind = F.schema_of_variant(doc)
-    is_array = valid & F.coalesce(kind.startswith("ARRAY"), F.lit(False))
-    elements = F.when(is_array, F.from_json(F.col("body"), "array<string>"))
-    status = (F.when(~valid, F.lit("invalid_json"))
-              .when(~is_array, F.lit("not_array"))
-              .when(F.size(elements) == 0, F.lit("empty"))
-              .otherwise(F.lit("ok")))
-    return files.withColumn("_elements", elements).withColumn("status", status)
+    elements = F.col("_elements")
+    status = (F.when(F.size(elements) > 0, F.lit("ok"))
+              .when(elements.isNotNull(), F.lit("empty"))
+              .when(valid_json(F.col("body")), F.lit("not_array"))
+              .otherwise(F.lit("invalid_json")))
+    return files.withColumn("_elements", array_elements(F.col("body"))).withColumn("status", status)
 
 
 def upload_elements(files: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ CASES = [
     ("{" + BASE + ',"price":7} oops}', None, False, "malformed_json", None),
     ("{" + BASE + "}{" + BASE + "}", None, False, "malformed_json", None),
     ("{'user_id':'U1','timestamp':'2026-02-05T07:30:00Z'}", None, False, "malformed_json", None),
+    ("{" + BASE + ',"price":7}]', None, False, "malformed_json", None),
+    ("{" + BASE + ',"price":7},1]', None, False, "malformed_json", None),
+    ("{" + BASE + ',"price":NaN}', None, False, "malformed_json", None),
+    ("{" + BASE + ',"price":true}', None, True, "bad_price", None),
+    ("{" + BASE + ',"price":6,"price":7}', 7, True, None, 7.0),
     ('{"timestamp":"2026-02-05T07:30:00Z\\n"}', None, False, "bad_timestamp", None),
 ]
 
@@ -63,6 +68,13 @@ def test_number_in_text_field_keeps_its_text(spark):
     assert row.event_ts == dt.datetime(2026, 2, 1, 4, 20, 48, 63000)
 
 
+@pytest.mark.parametrize("number", ["7.0", "12", "9" * 50])
+def test_both_typings_read_the_same_number_text(spark, number):
+    frame = spark.createDataFrame([(0, 1, None, f'{{"user_id":{number}}}'.encode())], EVENT_MESSAGES)
+    assert ev.strict_events(frame).first().user_id == number
+    assert ev.coerce_events(frame).first().user_id == number
+
+
 def test_lenient_reasons_and_prices(messages):
     coerced = {r.msg_offset: r for r in ev.coerce_events(messages).collect() if r.partition_id == 0}
     for i, (_, _, _, reason, price) in enumerate(CASES):
