@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.event_time import parse_stored_time
 from clickpulse.functions.json_fields import lenient_event, reject_reason, strict_event
 from clickpulse.operators import events as ev
-from clickpulse.operators import quality, reports, uploads
+from clickpulse.operators import quality, reports, shoppers, uploads
 from clickpulse.sinks.topic import encode_events
 from clickpulse.sources.tables import read_table
 
@@ -182,6 +182,21 @@ def active_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.active_users(enriched_events(spark, data_dir), "1 hour")
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user with their length, activity and revenue."""
+    return shoppers.user_sessions(ev.strict_events(_messages(spark, data_dir)))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in the cart: added and not bought afterwards."""
+    return shoppers.abandoned_carts(ev.strict_events(_messages(spark, data_dir)))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new users who come back on later days."""
+    return shoppers.user_retention(ev.strict_events(_messages(spark, data_dir)))
+
+
 def store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total events, purchases and revenue over the event store in one read."""
     return reports.kpis(read_table(spark, data_dir, "stored_events"))

@@ -50,10 +50,6 @@ def tail_event_stream(spark: SparkSession, servers: str, topic: str = "ecommerce
             .withColumnRenamed("timestamp", "kafka_ts"))
 
 
-# A topic has at most this many partitions for its start offsets to be broadcast.
-MAX_BROADCAST_PARTITIONS = 100_000
-
-
 def latest_offsets(messages: DataFrame) -> DataFrame:
     """The latest landed offset of each topic partition (one row per partition)."""
     return messages.groupBy("partition_id").agg(F.max("msg_offset").alias("start_offset"))
@@ -67,15 +63,11 @@ def tail_message_files(spark: SparkSession, path: str, start: DataFrame,
     ``start_offset`` per partition (see :func:`latest_offsets`); only
     messages beyond it are passed on, and ``max_files_per_trigger`` bounds
     the intake of a micro-batch. The start table has one row per partition
-    and joins each micro-batch as a static side, broadcast after a bounded
-    row count check.
+    and joins each micro-batch as a static side.
     """
     stream = (spark.readStream.schema(EVENT_MESSAGES)
               .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path))
     starts = start.select("partition_id", "start_offset")
-    # One row per topic partition; broadcast only after checking that bound.
-    if starts.limit(MAX_BROADCAST_PARTITIONS + 1).count() <= MAX_BROADCAST_PARTITIONS:
-        starts = F.broadcast(starts)
     joined = stream.join(starts, "partition_id", "left")
     return (joined.filter(F.col("start_offset").isNull() | (F.col("msg_offset") > F.col("start_offset")))
             .drop("start_offset"))
