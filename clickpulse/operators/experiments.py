@@ -63,6 +63,15 @@ def scaling_action_counts(decisions: DataFrame, labels: DataFrame) -> DataFrame:
             .groupBy("scenario", "method", "action").agg(F.count(F.lit(1)).alias("ticks")))
 
 
+def policy_outcomes(decisions: DataFrame) -> DataFrame:
+    """Ticks by action and the mean desired replicas, per policy and pipeline."""
+    actions = {"scale_ups": "scale_up", "scale_downs": "scale_down", "holds": "hold", "cooldowns": "cooldown"}
+    return decisions.groupBy("policy", "pipeline_id").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        *[F.count_if(F.col("action") == action).alias(name) for name, action in actions.items()],
+        F.avg("desired").alias("avg_desired"))
+
+
 def throughput_per_replica(signals: DataFrame) -> DataFrame:
     """Processed rate per consumer replica at each tick."""
     return signals.select("pipeline_id", "tick_ms", "out_rate", "replicas",

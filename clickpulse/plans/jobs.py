@@ -4,13 +4,19 @@ returns its main result."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickpulse.operators import experiments
+from clickpulse.operators import experiments, signals
 from clickpulse.operators.batch_reports import long_reports, report_groups, split_reports
+from clickpulse.operators.decisions import scaling_decisions
 from clickpulse.operators.uploads import not_array_files, upload_elements
 from clickpulse.plans.events import enriched_events, lake_rows
-from clickpulse.plans.telemetry import experiment_summary, health_gauges, risk_scores
+from clickpulse.plans.telemetry import experiment_summary, health_gauges, risk_scores, tick_signals
+from clickpulse.policy import DEFAULT_POLICY, REPLAYED_POLICIES, Policy
 from clickpulse.schemas import SCORED_TICK
 from clickpulse.session import materialize, run_folder
 from clickpulse.sinks.metrics import write_health_metrics
@@ -56,16 +62,16 @@ def batch_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch_reports(spark, f"{root}/lake", f"{root}/reports")
 
 
-def replay_uploads(files: DataFrame, topic_path: str, rejects_path: str) -> DataFrame:
+def replay_uploads(files: DataFrame, publish: Callable[[DataFrame], None], rejects_path: str) -> DataFrame:
     """Publish one keyless message per element of each JSON-array file.
 
-    Messages are appended to ``topic_path`` (the file form of the topic;
-    :func:`clickpulse.sinks.topic.publish_events` writes to Kafka instead)
-    and files that are not a JSON array are listed at ``rejects_path``.
+    ``publish`` writes the messages (see :mod:`clickpulse.sinks.topic` for the
+    Kafka topic and its file form); files that are not a JSON array are listed
+    at ``rejects_path``.
     Returns the published elements.
     """
     elements = upload_elements(files)
-    publish_to_folder(elements, topic_path)
+    publish(elements)
     not_array_files(files).write.mode("append").parquet(rejects_path)
     return elements
 
@@ -73,11 +79,12 @@ def replay_uploads(files: DataFrame, topic_path: str, rejects_path: str) -> Data
 def bulk_upload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every uploaded file into the topic folder of a fresh run."""
     root = run_folder(spark, "bulk-upload")
-    return replay_uploads(read_table(spark, data_dir, "upload_files"), f"{root}/topic",
-                          f"{root}/not_array")
+    return replay_uploads(read_table(spark, data_dir, "upload_files"),
+                          partial(publish_to_folder, path=f"{root}/topic"), f"{root}/not_array")
 
 
-def run_autoscaler(spark: SparkSession, scored: DataFrame, root: str) -> DataFrame:
+def run_autoscaler(spark: SparkSession, scored: DataFrame, root: str,
+                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Decide on scored ticks with durable per-pipeline state and publish gauges.
 
     The scored ticks of this round are appended to ``<root>/ticks``; the
@@ -88,7 +95,7 @@ def run_autoscaler(spark: SparkSession, scored: DataFrame, root: str) -> DataFra
     """
     scored.select(*SCORED_TICK.fieldNames()).write.mode("append").parquet(f"{root}/ticks")
     run_decision_stream(read_folder_stream(spark, f"{root}/ticks", SCORED_TICK),
-                        f"{root}/decisions", f"{root}/checkpoints/decisions")
+                        f"{root}/decisions", f"{root}/checkpoints/decisions", policy)
     decided = spark.read.parquet(f"{root}/decisions").select(
         "pipeline_id", "tick_ms", "desired", "action", "up_hits", "down_hits")
     rows = (scored.join(decided, ["pipeline_id", "tick_ms"])
@@ -98,13 +105,26 @@ def run_autoscaler(spark: SparkSession, scored: DataFrame, root: str) -> DataFra
     return rows
 
 
-def autoscaler_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def autoscaler_job(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Score every pipeline tick from the telemetry tables and decide."""
     root = run_folder(spark, "autoscaler")
-    scored = risk_scores(spark, data_dir)
+    scored = risk_scores(spark, data_dir, policy)
     staged = f"{root}/scored"
     scored.write.parquet(staged)
-    return run_autoscaler(spark, spark.read.parquet(staged), root)
+    return run_autoscaler(spark, spark.read.parquet(staged), root, policy)
+
+
+def policy_replay_job(spark: SparkSession, data_dir: str,
+                      policies: Mapping[str, Policy] = REPLAYED_POLICIES) -> DataFrame:
+    """What each named policy would have recommended on the recorded telemetry.
+
+    The signals are gathered once; every policy then scores and decides all
+    ticks on its own. One row per policy and pipeline.
+    """
+    gathered = materialize(tick_signals(spark, data_dir))
+    decided = [scaling_decisions(signals.risk_scores(gathered, policy), policy)
+               .withColumn("policy", F.lit(name)) for name, policy in policies.items()]
+    return experiments.policy_outcomes(reduce(DataFrame.unionByName, decided))
 
 
 def experiment_summary_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -129,5 +149,5 @@ def publish_health_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["autoscaler_job", "batch_reports_job", "bulk_upload_job", "experiment_results",
-           "experiment_summary_job", "publish_health_gauges", "replay_uploads", "reports_from_lake",
+           "experiment_summary_job", "policy_replay_job", "publish_health_gauges", "replay_uploads", "reports_from_lake",
            "run_autoscaler", "run_batch_reports"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import decisions, delivery, experiments, metrics, offsets, signals
+from clickpulse.policy import DEFAULT_POLICY, Policy
 from clickpulse.session import materialize
 from clickpulse.sources.tables import read_table
 
@@ -122,9 +123,9 @@ def normalized_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.normalized_signals(tick_signals(spark, data_dir))
 
 
-def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_scores(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """SLA risk per pipeline and tick."""
-    return signals.risk_scores(tick_signals(spark, data_dir))
+    return signals.risk_scores(tick_signals(spark, data_dir), policy)
 
 
 def scaling_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

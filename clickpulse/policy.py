@@ -32,3 +32,6 @@ class Policy:
 
 
 DEFAULT_POLICY = Policy()
+
+# Policies compared by default when recorded telemetry is replayed.
+REPLAYED_POLICIES = {"deployed": DEFAULT_POLICY, "code": Policy(max_replicas=6)}

@@ -6,10 +6,14 @@ import pandas as pd
 import pytest
 
 from clickpulse.operators.decisions import DecisionState, decide, scaling_decisions
-from clickpulse.policy import DEFAULT_POLICY, Policy
+from clickpulse.operators.signals import risk_scores
+from clickpulse.plans.jobs import policy_replay_job
+from clickpulse.plans.telemetry import tick_signals
+from clickpulse.policy import DEFAULT_POLICY, REPLAYED_POLICIES, Policy
 from clickpulse.schemas import SCORED_TICK
 from clickpulse.streaming.decisions import run_decision_stream
 from clickpulse.sources.tables import read_folder_stream
+from tests.support import data_dir
 
 # A made-up trace worked by hand:
 # (t in s, risk, replicas) -> (desired, action, up_hits, down_hits), default policy.
@@ -133,3 +137,18 @@ def test_chunked_fold_matches_plain_fold_on_random_ticks(spark, policy):
         got = {(r.pipeline_id, r.tick_ms): (r.desired, r.action, r.up_hits, r.down_hits)
                for r in scaling_decisions(scored, policy, chunk_ms).collect()}
         assert got == want, (policy, chunk_ms)
+
+
+def test_replayed_policies_equal_a_fold_over_all_ticks(spark):
+    folder = data_dir("sf0.001")
+    signals = tick_signals(spark, folder)
+    expected = {}
+    for name, policy in REPLAYED_POLICIES.items():
+        scored = risk_scores(signals, policy).select("pipeline_id", "tick_ms", "risk", "replicas").toPandas()
+        for pipeline, ticks in scored.groupby("pipeline_id"):
+            out = decide(ticks, DecisionState(), policy)
+            counts = [(out["action"] == a).sum() for a in ("scale_up", "scale_down", "hold", "cooldown")]
+            expected[name, pipeline] = (len(out), *counts, pytest.approx(out["desired"].mean()))
+    got = {(r.policy, r.pipeline_id): (r.ticks, r.scale_ups, r.scale_downs, r.holds, r.cooldowns, r.avg_desired)
+           for r in policy_replay_job(spark, folder).collect()}
+    assert got == expected
