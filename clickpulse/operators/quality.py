@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.events import MESSAGE_KEY, parse_distinct, value_text
 from clickpulse.operators.ordering import running_max_before
+from clickpulse.session import materialize
 
 
 def unmatched_products(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -49,30 +50,19 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """Payloads whose exact bytes occur in two or more distinct messages.
 
-    The big shuffles stay narrow: each distinct message is reduced to its
-    key, broker time and a 256-bit digest of the payload (hashed once), the
-    digests seen twice or more give the keys of candidate messages, and
-    only those messages' payloads are fetched again (a semi join on the
-    key) and grouped exactly by their bytes, so a digest collision can never
-    merge different payloads.
+    Payloads are told apart by their SHA-256 digest, so counting shuffles no
+    payload. The text is then fetched for one message of each digest.
     """
     def digest(frame: DataFrame) -> DataFrame:
         return (frame.filter(F.col("value").isNotNull())
                 .select(*MESSAGE_KEY, "kafka_ts", F.sha2(F.col("value"), 256).alias("digest")))
 
-    hashed = parse_distinct(messages, digest)
-    repeated = (hashed.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") >= 2).select("digest"))
-    candidate_keys = hashed.join(repeated, "digest", "left_semi").select(*MESSAGE_KEY)
-    payloads = (messages.filter(F.col("value").isNotNull())
-                .select(*MESSAGE_KEY, "kafka_ts", "value")
-                .join(candidate_keys, MESSAGE_KEY, "left_semi")
-                .dropDuplicates(MESSAGE_KEY))
-    return (payloads.groupBy("value")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.min("kafka_ts").alias("first_kafka_ts"),
-                 F.max("kafka_ts").alias("last_kafka_ts"))
-            .filter(F.col("copies") >= 2)
+    repeated = (parse_distinct(messages, digest).groupBy("digest")
+                .agg(F.count(F.lit(1)).alias("copies"), F.min("kafka_ts").alias("first_kafka_ts"),
+                     F.max("kafka_ts").alias("last_kafka_ts"), F.min(F.struct(*MESSAGE_KEY)).alias("example"))
+                .filter(F.col("copies") >= 2)
+                .select("example.*", "copies", "first_kafka_ts", "last_kafka_ts"))
+    return (messages.select(*MESSAGE_KEY, "value").join(repeated, MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
             .select(value_text(F.col("value")).alias("value_text"),
                     "copies", "first_kafka_ts", "last_kafka_ts"))
 
@@ -87,9 +77,13 @@ def late_arrivals(events: DataFrame, delay_s: int = 60, bucket: str = "10 second
     The running maximum over the whole topic is split so that no task sees
     more than one arrival bucket: the maximum of each ``bucket`` of arrival
     time, a running maximum over those bucket maxima (itself split by day),
-    and a running maximum inside each bucket.
+    and a running maximum inside each bucket. The times are read twice, so
+    they are written once. ``events`` may hold landed copies: they cannot
+    raise the maximum that makes a message late, and only late ones are
+    reduced to one.
     """
-    timed = (events.filter(F.col("event_ts").isNotNull())
+    timed = (materialize(events.filter(F.col("event_ts").isNotNull())
+                         .select(*MESSAGE_KEY, "kafka_ts", "event_ts"))
              .withColumn("_bucket", F.window("kafka_ts", bucket)["start"]))
     per_bucket = timed.groupBy("_bucket").agg(F.max("event_ts").alias("_bmax"))
     prefix = running_max_before(per_bucket, "_bucket", "_bmax", "_before",
@@ -103,4 +97,5 @@ def late_arrivals(events: DataFrame, delay_s: int = 60, bucket: str = "10 second
     behind = F.unix_millis("max_seen") - F.unix_millis("event_ts")
     return (seen.filter(F.col("event_ts") < F.col("max_seen") - F.expr(f"INTERVAL {delay_s} SECONDS"))
             .select("partition_id", "msg_offset", "event_ts", "max_seen",
-                    behind.alias("behind_ms")))
+                    behind.alias("behind_ms"))
+            .dropDuplicates(MESSAGE_KEY))

@@ -11,6 +11,7 @@ from clickpulse.operators import events as ev
 from clickpulse.operators import quality, reports, shoppers, uploads
 from clickpulse.sinks.topic import encode_events
 from clickpulse.sources.tables import read_table
+from clickpulse.streaming.ingest import typed_messages
 
 ENRICHED_COLUMNS = ["partition_id", "msg_offset", "product_id", "user_id", "event_type",
                     "event_ts", "price", "category"]
@@ -132,8 +133,7 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages more than the one-minute watermark delay behind the topic."""
-    timed = ev.strict_events(_messages(spark, data_dir), keep=["kafka_ts"])
-    return quality.late_arrivals(timed.select("partition_id", "msg_offset", "kafka_ts", "event_ts"))
+    return quality.late_arrivals(typed_messages(_messages(spark, data_dir)))
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
