@@ -56,17 +56,20 @@ def consumed_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return drop_redelivered(flat) if dedupe else flat
 
 
-def batch_delay_buckets(accepted: DataFrame, batch_id: int) -> DataFrame:
-    """Delay-bucket counts of one batch: consumption time minus event time."""
-    delay = F.unix_millis(F.current_timestamp()) - F.unix_millis(F.col("event_ts"))
+def batch_delay_buckets(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Delay-bucket counts of one batch's accepted messages (consumption time
+    minus event time), and how many messages it ``processed`` in all."""
+    accepted = F.col("reason").isNull()
+    delay = F.when(accepted, F.unix_millis(F.current_timestamp()) - F.unix_millis(F.col("event_ts")))
     counts = [F.count_if(delay <= b).alias(str(b)) for b in DELAY_BOUNDS_MS]
-    wide = accepted.agg(*counts, F.count(F.lit(1)).alias("+Inf"),
-                        F.coalesce(F.sum(delay), F.lit(0)).alias("delay_sum"))
+    wide = batch.agg(*counts, F.count_if(accepted).alias("+Inf"),
+                     F.coalesce(F.sum(delay), F.lit(0)).alias("delay_sum"),
+                     F.count(F.lit(1)).alias("processed"))
     labels = [str(b) for b in DELAY_BOUNDS_MS] + ["+Inf"]
     rows = F.array(*[F.struct(F.lit(label).alias("le"), F.col(f"`{label}`").alias("count"))
                      for label in labels])
     return wide.select(F.lit(batch_id).alias("batch_id"), F.current_timestamp().alias("ts"),
-                       F.inline(rows), "delay_sum")
+                       F.inline(rows), "delay_sum", "processed")
 
 
 def run_consumer(consumed: DataFrame, paths: ConsumerPaths, trigger: str | None = None,
@@ -82,9 +85,7 @@ def run_consumer(consumed: DataFrame, paths: ConsumerPaths, trigger: str | None
                               paths.store, store_options)
             write_batch(batch.filter(F.col("reason").isNotNull())
                         .select(*MESSAGE_KEY, "reason", "value_text"), paths.rejects, batch_id)
-            processed = batch.agg(F.count(F.lit(1)).alias("processed"))
-            write_batch(batch_delay_buckets(accepted, batch_id).crossJoin(processed),
-                        paths.metrics, batch_id)
+            write_batch(batch_delay_buckets(batch, batch_id), paths.metrics, batch_id)
         finally:
             batch.unpersist()
 

@@ -11,6 +11,7 @@ from clickpulse.schemas import EVENT_MESSAGES
 from clickpulse.sinks.batches import read_batches
 from clickpulse.sources.files import read_event_lake
 from clickpulse.sources.tables import read_folder_stream
+from clickpulse.streaming.consumer import batch_delay_buckets
 from clickpulse.streaming.ingest import IngestPaths, run_ingest
 
 RUNS = [
@@ -106,3 +107,13 @@ def test_late_and_repeated_deliveries_land_exactly_once(spark, tmp_path):
         consumer.run_consumer(consumer.consumed_messages(stream), stored)
     for rows in (spark.read.parquet(paths.lake), read_batches(spark, stored.store)):
         assert sorted(row.user_id for row in rows.collect()) == ["U1", "U2", "U3", "U4"]
+
+
+def test_delay_buckets_count_accepted_messages_only(spark):
+    # Made-up messages: one just consumed, one a day old, one refused.
+    batch = spark.sql("""SELECT current_timestamp() AS event_ts, CAST(NULL AS STRING) AS reason
+                         UNION ALL SELECT current_timestamp() - INTERVAL 1 DAY, NULL
+                         UNION ALL SELECT current_timestamp(), 'bad_price'""")
+    rows = {r.le: (r["count"], r.processed) for r in batch_delay_buckets(batch, 4).collect()}
+    assert rows.pop("+Inf") == (2, 3)
+    assert set(rows.values()) == {(1, 3)}
