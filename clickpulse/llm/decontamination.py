@@ -1,10 +1,11 @@
-"""Benchmark passages in documents, found by latent semantic retrieval.
-
-Passages and benchmark items are TF-IDF vectors over the words of the
-benchmark. A randomised SVD, whose matrix products run on the executors,
-reduces them to a latent space in which passages meet items by cosine. Every
-candidate is then read again: the longest common subsequence of words, and for
-paraphrases also the item's answer, decide whether it is a leak.
+"""Benchmark items in documents, word for word or reworded.
+
+A leak holds at least half of an item's words. Items are cut into parts of at
+most 32 words, so that at least one part has half of its words there too, and
+an index from words to parts counts them in every passage: no leak is lost
+before the real checks. Every candidate is then read again: the longest common
+subsequence of words, and for rewordings also the item's answer and its rare
+words, decide whether it is a leak.
 """
 
 from __future__ import annotations
@@ -21,28 +22,46 @@ from pyspark.sql import functions as F
 from clickpulse.llm.arrow_text import byte_view, fold_case, text_slices, words
 from clickpulse.session import table_path
 
-PASSAGE_WORDS, STRIDE = 32, 16
+PART_WORDS = (32,)
+BLOCKS = 3
 COUNT_BITS = 16
-RANK = 256
-SAMPLE_DOCUMENTS = 4000
-SVD_TASKS = 8
-COSINE = 0.45
+FREQUENT = 32
+CELLS = 1 << 21
 LEAST_WORDS = 5
-VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.5, 0.7
+VERBATIM, PARAPHRASE, ANSWER, RARE = 0.8, 0.5, 0.7, 0.25
+LEAST_RARITY = 0.01
+
+
+@dataclass(frozen=True)
+class Parts:
+    """Parts of up to ``size`` words: the item of each, how many of its words a
+    passage needs, and how often each word of the vocabulary occurs in which
+    part. Words of many parts have a row in ``frequent`` (``row`` is -1 for the
+    others), all others a stretch of ``part`` and ``times`` from ``opens`` on."""
+
+    size: int
+    items: np.ndarray
+    least: np.ndarray
+    vocabulary: np.ndarray
+    row: np.ndarray
+    frequent: np.ndarray
+    opens: np.ndarray
+    part: np.ndarray
+    times: np.ndarray
 
 
 @dataclass(frozen=True)
 class Index:
-    """The benchmark in latent space. Items with fewer than ``LEAST_WORDS``
-    words, which ordinary sentences contain, are left out."""
+    """The benchmark by parts. Items with fewer than ``LEAST_WORDS`` words are
+    left out. ``weights`` has how often each word occurs in an item, and its share of the
+    item's rarity."""
 
     item_ids: list
     item_words: list[list[int]]
     answers: list[list[int]]
+    weights: list[dict[int, tuple[int, float]]]
     rarity: np.ndarray
-    vocabulary: np.ndarray
-    basis: np.ndarray
-    latent: np.ndarray
+    parts: list[Parts]
 
 
 def _text_words(texts: list[str]) -> list[np.ndarray]:
@@ -77,94 +96,95 @@ def _rarity_of(hashes: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return rarity[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
 
 
-def _places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """The number of each word in the vocabulary, or -1."""
-    place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[place] == hashes, place, -1)
-
-
-def _vector(places: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """Weights rarity * sqrt(count): their squares add up over occurrences."""
-    known = places >= 0
-    return np.sqrt(np.bincount(places[known], weights=weights[known] ** 2, minlength=size))
-
-
-def passages(data: np.ndarray, starts: np.ndarray, vocabulary: np.ndarray, rarity: np.ndarray, least: float):
-    """Overlapping passages whose benchmark words carry enough weight for a
-    cosine of ``least``: (hashes, places, weights, first, last, text,
-    lengths, first and last word of each text)."""
-    hashes, begin, _ = words(fold_case(data), starts)
-    cuts = np.searchsorted(begin, starts)
-    amounts = np.diff(cuts)
-    each = np.where(amounts > 0, np.maximum(-(-(amounts - PASSAGE_WORDS) // STRIDE), 0) + 1, 0)
-    text = np.repeat(np.arange(len(amounts)), each)
-    number = np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each)
-    first = cuts[text] + number * STRIDE
-    last = np.minimum(first + PASSAGE_WORDS, cuts[text + 1])
-    weights, places = _rarity_of(hashes, rarity), _places(hashes, vocabulary)
-    whole = np.append(0, np.cumsum(weights ** 2))
-    shared = np.append(0, np.cumsum(np.where(places >= 0, weights ** 2, 0)))
-    size = whole[last] - whole[first]
-    kept = (size > 1e-6) & (shared[last] - shared[first] >= least ** 2 * size)
-    return hashes, places, weights, first[kept], last[kept], text[kept], np.sqrt(size[kept]), cuts
-
-
-def latent_basis(sample: DataFrame, vocabulary: np.ndarray, rarity: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Orthonormal basis of the strongest directions of the passages' TF-IDF
-    matrix, to which the items themselves belong, by randomised SVD with one
-    power iteration. Only passages that can reach an item count. At most ``SVD_TASKS`` partial products reach the driver."""
-    width = min(RANK, len(vocabulary))
-    basis = np.random.default_rng(3).normal(size=(len(vocabulary), width))
-    held = sample.select("text").coalesce(SVD_TASKS)
-    for _ in range(2):
-        shared = sample.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(shared.value.shape, np.float32)
-            for batch in batches:
-                data, starts = byte_view(batch.column("text"))
-                for i, j in text_slices(starts, 1 << 18):
-                    _, places, weights, first, last, _, size, _ = passages(
-                        data[starts[i]:starts[j]], starts[i:j + 1] - starts[i], vocabulary, rarity, COSINE)
-                    for block in range(0, len(first), 256):
-                        part = slice(block, block + 256)
-                        rows = np.stack([_vector(places[a:b], weights[a:b], len(vocabulary)) / length
-                                         for a, b, length in zip(first[part], last[part], size[part])])
-                        rows = rows.astype(np.float32)
-                        total += rows.T @ (rows @ shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["product"])
-
-        product = items.T @ (items @ basis)
-        for row in held.mapInArrow(run, "product binary").toLocalIterator():
-            product += np.frombuffer(row.product, np.float32).reshape(product.shape) / SAMPLE_DOCUMENTS
-        basis = np.linalg.qr(product)[0]
-    return basis
+def index_parts(size: int, items: list[int], texts: list[np.ndarray]) -> Parts:
+    """Index parts of items, ``texts``, by their words."""
+    lengths = np.array([len(text) for text in texts])
+    vocabulary, word = np.unique(np.concatenate(texts), return_inverse=True)
+    pairs, times = np.unique(word * len(texts) + np.repeat(np.arange(len(texts)), lengths), return_counts=True)
+    word, part = np.divmod(pairs, len(texts))
+    spread = np.bincount(word, minlength=len(vocabulary))
+    many = np.flatnonzero(spread * FREQUENT > len(texts))
+    row = np.full(len(vocabulary), -1)
+    row[many] = np.arange(len(many))
+    frequent = np.zeros((len(many), len(texts)), np.float32)
+    dense = row[word] >= 0
+    frequent[row[word[dense]], part[dense]] = times[dense]
+    return Parts(size, np.array(items), np.ceil(lengths * PARAPHRASE).astype(np.float32), vocabulary, row, frequent,
+                 np.append(0, np.cumsum(spread)), part, times.astype(np.float32))
+
+
+def candidates(hashes: np.ndarray, cuts: np.ndarray, parts: Parts) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, first, last) for every passage that holds enough words of a
+    part. A passage is ``BLOCKS`` blocks of ``parts.size`` words, and one begins
+    at every block: a leak that takes up to two blocks lies whole in one."""
+    amounts = -(-np.diff(cuts) // parts.size)
+    opens = np.cumsum(amounts) - amounts
+    text = np.repeat(np.arange(len(amounts)), np.diff(cuts))
+    block = (np.arange(len(hashes)) - cuts[text]) // parts.size
+    place = np.minimum(np.searchsorted(parts.vocabulary, hashes), len(parts.vocabulary) - 1)
+    known = parts.vocabulary[place] == hashes
+    text, place = text[known], place[known]
+    last, row, back = opens[text] + block[known], parts.row[place], block[known]
+    often = row >= 0
+    shows = [((last - k)[often & (back >= k)], row[often & (back >= k)]) for k in range(BLOCKS)]
+    held = np.unique(np.concatenate([
+        ((last - k) * len(parts.vocabulary) + place)[~often & (back >= k)] for k in range(BLOCKS)]))
+    passage, place = np.divmod(held, len(parts.vocabulary))
+    each = parts.opens[place + 1] - parts.opens[place]
+    step = max(1, CELLS // max(parts.frequent.shape))
+    owner = np.repeat(np.arange(len(amounts)), amounts)
+    for start in range(0, len(owner), step):
+        shown = np.zeros((min(step, len(owner) - start), len(parts.frequent)), np.float32)
+        for which, word in shows:
+            part = slice(*np.searchsorted(which, (start, start + step)))
+            shown[which[part] - start, word[part]] = 1
+        counts = shown @ parts.frequent
+        own = slice(*np.searchsorted(passage, (start, start + step)))
+        entry = np.arange(each[own].sum()) + np.repeat(
+            parts.opens[place[own]] - (np.cumsum(each[own]) - each[own]), each[own])
+        np.add.at(counts.reshape(-1), np.repeat(passage[own] - start, each[own]) * len(parts.items)
+                  + parts.part[entry], parts.times[entry])
+        for at, part in zip(*(x.tolist() for x in np.nonzero(counts >= parts.least))):
+            document = int(owner[start + at])
+            first = int(cuts[document] + (start + at - opens[document]) * parts.size)
+            yield document, int(parts.items[part]), first, min(first + BLOCKS * parts.size, int(cuts[document + 1]))
 
 
 def build_index(documents: DataFrame, benchmark: DataFrame) -> Index | None:
     """Index a benchmark (item_id, text and, if present, answer). Without an
-    answer column the last sentence counts as the answer. The benchmark and
-    its vocabulary must fit on one machine; word frequencies cover all
-    documents, the latent space is fitted on about ``SAMPLE_DOCUMENTS``."""
+    answer column the last sentence counts as the answer. The benchmark must
+    fit on one machine; word frequencies cover all documents."""
     rows = benchmark.where("text is not null").orderBy("item_id", "text").collect()
-    texts = [row.text for row in rows]
-    found = _text_words(texts)
+    found = _text_words([row.text for row in rows])
     given = [(row.answer or "") if "answer" in benchmark.columns else
              re.split(r"(?<=[.!?])\s+", row.text.strip())[-1] for row in rows]
-    answers = _text_words(given)
-    usable = [i for i, item in enumerate(found) if len(item) >= LEAST_WORDS]
-    if not usable:
+    if all(len(item) < LEAST_WORDS for item in found):
         return None
+    cut = [(i, part) for i, item in enumerate(found) if len(item) >= LEAST_WORDS
+           for part in np.array_split(item, -(-len(item) // PART_WORDS[-1]))]
+    sizes = [next(size for size in PART_WORDS if len(part) <= size) for _, part in cut]
+    parts = [index_parts(size, *map(list, zip(*(x for x, own in zip(cut, sizes) if own == size))))
+             for size in sorted(set(sizes))]
     rarity = word_rarity(documents)
-    vocabulary = np.unique(np.concatenate([found[i] for i in usable]))
-    vectors = np.stack([_vector(_places(found[i], vocabulary), _rarity_of(found[i], rarity), len(vocabulary))
-                        for i in usable])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    every = max(1, documents.count() // SAMPLE_DOCUMENTS)
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    basis = latent_basis(sample, vocabulary, rarity, vectors)
-    return Index([rows[i].item_id for i in usable], [found[i].tolist() for i in usable],
-                 [answers[i].tolist() for i in usable], rarity, vocabulary, basis, vectors @ basis)
+    return Index([row.item_id for row in rows], [item.tolist() for item in found],
+                 [answer.tolist() for answer in _text_words(given)],
+                 [word_shares(item, rarity) for item in found], rarity, parts)
+
+
+def word_shares(item: np.ndarray, rarity: np.ndarray) -> dict[int, tuple[int, float]]:
+    """How often each word occurs in an item, and its share of the item's rarity."""
+    known, times = np.unique(item, return_counts=True)
+    weights = times * (_rarity_of(known, rarity) + LEAST_RARITY)
+    return dict(zip(known.tolist(), zip(times.tolist(), (weights / weights.sum()).tolist())))
+
+
+def cosine_of(item: np.ndarray, stretch: np.ndarray, rarity: np.ndarray) -> float:
+    """TF-IDF cosine of an item and a stretch of text."""
+    known, which = np.unique(np.concatenate([item, stretch]), return_inverse=True)
+    weights = _rarity_of(known, rarity) + LEAST_RARITY
+    a, b = (np.sqrt(np.bincount(part, minlength=len(known))) * weights
+            for part in (which[:len(item)], which[len(item):]))
+    return float(a @ b / np.sqrt((a @ a) * (b @ b)))
 
 
 def common_words(item: list[int], passage: list[int]) -> int:
@@ -179,12 +199,37 @@ def common_words(item: list[int], passage: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def text_leaks(hashes: np.ndarray, cuts: np.ndarray, known: Index) -> dict[tuple[int, int], tuple[float, float, float]]:
+    """(common, answer, cosine) of every (text, item) that is a leak; ``cuts``
+    are the first words of the texts."""
+    found: dict[tuple[int, int], tuple[float, float, float]] = {}
+    whole, limits = hashes.tolist(), cuts.tolist()
+    for parts in known.parts:
+        for document, item, a, b in candidates(hashes, cuts, parts):
+            wanted, answer, each = known.item_words[item], known.answers[item], known.weights[item]
+            inside = whole[max(limits[document], a - len(wanted)):min(limits[document + 1], b + len(wanted))]
+            shared = [each[word] for word in each.keys() & inside]
+            reworded = sum(weight for _, weight in shared) >= RARE
+            # No subsequence is longer than the number of words that occur at all.
+            if sum(times for times, _ in shared) < (PARAPHRASE if reworded else VERBATIM) * len(wanted):
+                continue
+            common = common_words(wanted, inside) / len(wanted)
+            held = common_words(answer, inside) / len(answer) if answer else 0.0
+            if common >= VERBATIM or reworded and common >= PARAPHRASE and held >= ANSWER:
+                cosine = cosine_of(*(np.array(text, np.uint64) for text in (wanted, inside)), known.rarity)
+                key = document, item
+                found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (common, held, cosine))
+    return found
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, cosine, common, answer) for every leaked item.
 
     ``common`` is the share of the item's words that a stretch of the document
     holds in order, ``answer`` the same for its answer. A leak has 0.8 of the
-    words, or half of them and 0.7 of the answer. Null and empty texts have none.
+    words, or half of them, 0.7 of the answer and a quarter of the weight of its
+    rare words, as any text holds common ones. Items with fewer than
+    ``LEAST_WORDS`` words are left out. Null and empty texts have none.
     """
     fields = [documents.schema["doc_id"], benchmark.schema["item_id"]]
     kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
@@ -198,24 +243,11 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         known = shared.value
         for batch in batches:
             data, starts = byte_view(batch.column("text"))
-            found: dict[tuple[int, int], tuple[float, float, float]] = {}
+            found = {}
             for i, j in text_slices(starts):
-                hashes, places, weights, first, last, text, size, cuts = passages(
-                    data[starts[i]:starts[j]], starts[i:j + 1] - starts[i], known.vocabulary, known.rarity, COSINE)
-                for a, b, document, length in zip(first, last, text, size):
-                    vector = _vector(places[a:b], weights[a:b], len(known.vocabulary))
-                    used = np.flatnonzero(vector)
-                    cosines = known.latent @ (vector[used] @ known.basis[used]) / max(length, 1e-9)
-                    for item in np.flatnonzero(cosines >= COSINE):
-                        wanted = known.item_words[item]
-                        stretch = hashes[max(cuts[document], a - len(wanted)):
-                                         min(cuts[document + 1], b + len(wanted))].tolist()
-                        common = common_words(wanted, stretch) / len(wanted)
-                        answer = known.answers[item]
-                        held = common_words(answer, stretch) / len(answer) if answer else 0.0
-                        if common >= VERBATIM or common >= PARAPHRASE and held >= ANSWER:
-                            key = i + int(document), int(item)
-                            found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (common, held, float(cosines[item])))
+                hashes, begin, _ = words(fold_case(data[starts[i]:starts[j]]), starts[i:j + 1] - starts[i])
+                cuts = np.searchsorted(begin, starts[i:j + 1] - starts[i])
+                found |= {(i + text, item): leak for (text, item), leak in text_leaks(hashes, cuts, known).items()}
             if found:
                 rows = batch.column("doc_id").take(pa.array([document for document, _ in found]))
                 common, held, cosine = map(pa.array, zip(*found.values()))

@@ -131,6 +131,15 @@ def test_leaks_are_found_word_for_word_and_reworded(spark, texts):
     assert sorted((row.doc_id, row.item_id) for row in found) == [(1000, 2), (1001, 3)]
 
 
+def test_copies_are_found_with_thousands_of_items(spark):
+    # Benchmark items made up for the test.
+    items = [(i, prose(7000 + i, 38)) for i in range(2000)]
+    rows = [(i, prose(i, 70) + " " + text + " " + prose(i + 1, 70)) for i, text in items[::20]]
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(i, i) for i, _ in rows} <= {(row.doc_id, row.item_id) for row in found}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     pick = random.Random(4)
     for _ in range(50):
