@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm.arrow_text import byte_view, fold_case, text_slices, words
 from clickpulse.session import table_path
 
-PART_WORDS = (32,)
+PART_WORDS = (8, 16, 32)
 BLOCKS = 3
 COUNT_BITS = 16
 FREQUENT = 32
@@ -30,6 +30,7 @@ CELLS = 1 << 21
 LEAST_WORDS = 5
 VERBATIM, PARAPHRASE, ANSWER, RARE = 0.8, 0.5, 0.7, 0.25
 LEAST_RARITY = 0.01
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class Parts:
 @dataclass(frozen=True)
 class Index:
     """The benchmark by parts. Items with fewer than ``LEAST_WORDS`` words are
-    left out. ``weights`` has how often each word occurs in an item, and its share of the
+    in ``short``: by number of words, the hashes of whole items and the items.
+    ``weights`` has how often each word occurs in an item, and its share of the
     item's rarity."""
 
     item_ids: list
@@ -62,6 +64,7 @@ class Index:
     weights: list[dict[int, tuple[int, float]]]
     rarity: np.ndarray
     parts: list[Parts]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _text_words(texts: list[str]) -> list[np.ndarray]:
@@ -96,6 +99,14 @@ def _rarity_of(hashes: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return rarity[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
 
 
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every run of ``size`` words."""
+    total = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for i in range(size):
+        total = total * _STEP + hashes[i:i + len(total)]
+    return total
+
+
 def index_parts(size: int, items: list[int], texts: list[np.ndarray]) -> Parts:
     """Index parts of items, ``texts``, by their words."""
     lengths = np.array([len(text) for text in texts])
@@ -158,17 +169,23 @@ def build_index(documents: DataFrame, benchmark: DataFrame) -> Index | None:
     found = _text_words([row.text for row in rows])
     given = [(row.answer or "") if "answer" in benchmark.columns else
              re.split(r"(?<=[.!?])\s+", row.text.strip())[-1] for row in rows]
-    if all(len(item) < LEAST_WORDS for item in found):
+    if not any(map(len, found)):
         return None
     cut = [(i, part) for i, item in enumerate(found) if len(item) >= LEAST_WORDS
            for part in np.array_split(item, -(-len(item) // PART_WORDS[-1]))]
     sizes = [next(size for size in PART_WORDS if len(part) <= size) for _, part in cut]
     parts = [index_parts(size, *map(list, zip(*(x for x, own in zip(cut, sizes) if own == size))))
              for size in sorted(set(sizes))]
+    short = {}
+    for size in range(1, LEAST_WORDS):
+        if items := [i for i, item in enumerate(found) if len(item) == size]:
+            whole = np.concatenate([_runs(found[i], size) for i in items])
+            order = np.argsort(whole, kind="stable")
+            short[size] = whole[order], np.array(items)[order]
     rarity = word_rarity(documents)
     return Index([row.item_id for row in rows], [item.tolist() for item in found],
                  [answer.tolist() for answer in _text_words(given)],
-                 [word_shares(item, rarity) for item in found], rarity, parts)
+                 [word_shares(item, rarity) for item in found], rarity, parts, short)
 
 
 def word_shares(item: np.ndarray, rarity: np.ndarray) -> dict[int, tuple[int, float]]:
@@ -219,6 +236,13 @@ def text_leaks(hashes: np.ndarray, cuts: np.ndarray, known: Index) -> dict[tuple
                 cosine = cosine_of(*(np.array(text, np.uint64) for text in (wanted, inside)), known.rarity)
                 key = document, item
                 found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (common, held, cosine))
+    for size, (runs_of, items) in known.short.items():
+        runs = _runs(hashes, size)
+        for at in np.flatnonzero(np.isin(runs, runs_of)).tolist():
+            document = int(np.searchsorted(cuts, at, side="right")) - 1
+            if at + size <= cuts[document + 1]:
+                for item in items[runs_of == runs[at]].tolist():
+                    found[document, item] = 1.0, 1.0, 1.0
     return found
 
 
@@ -229,7 +253,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     holds in order, ``answer`` the same for its answer. A leak has 0.8 of the
     words, or half of them, 0.7 of the answer and a quarter of the weight of its
     rare words, as any text holds common ones. Items with fewer than
-    ``LEAST_WORDS`` words are left out. Null and empty texts have none.
+    ``LEAST_WORDS`` words must occur exactly. Null and empty texts have none.
     """
     fields = [documents.schema["doc_id"], benchmark.schema["item_id"]]
     kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)

@@ -140,6 +140,25 @@ def test_copies_are_found_with_thousands_of_items(spark):
     assert {(i, i) for i, _ in rows} <= {(row.doc_id, row.item_id) for row in found}
 
 
+def test_leaks_of_any_length_are_found(spark):
+    # Benchmark items made up for the test.
+    sizes = [1, 3, 4, 5, 6, 9, 14, 20, 26, 38, 45, 70, 160, 300]
+    items = [(i, prose(7000 + i, 38)) for i in range(100)] + [(5000 + n, prose(9000 + n, n)) for n in sizes]
+    items = [(i, text.replace(" ", f"x{i} ").replace(".", f"x{i}.")) for i, text in items]
+    rows = [(i, prose(i, 70) + " " + text + " " + prose(i + 1, 70)) for i, text in items]
+    expected = {(i, i) for i, _ in rows}
+    for i, text in items[106:]:
+        words = text.split()
+        kept = len(words) - max(1, len(words) // 4)
+        words[:kept] = [word if k % 3 else f"other{k}" for k, word in enumerate(words[:kept])]
+        rows.append((i + 10000, prose(i, 70) + " " + " ".join(words) + " " + prose(i + 1, 70)))
+        expected.add((i + 10000, i))
+    benchmark = spark.createDataFrame([(i, text, " ".join(text.split()[-max(1, len(text.split()) // 4):]))
+                                       for i, text in items], "item_id long, text string, answer string")
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == expected
+
+
 def test_common_words_is_the_longest_common_subsequence():
     pick = random.Random(4)
     for _ in range(50):
