@@ -2,13 +2,15 @@
 
 Merges are taken from an agenda, best score first and then from the left.
 With dropout, a candidate merge is skipped for good when a hash of the seed,
-the chunk, the place and the merged piece falls below the rate: the same seed
-gives the same pieces on every run and machine, another seed gives others, and
-all of them decode to the same text. Without dropout the pieces are those of
+the text, the chunk's number in it, the place and the merged piece falls below
+the rate: every occurrence of a word is drawn anew. The same seed gives the same
+pieces on every run and machine, another seed gives others, and all of them
+decode to the same text. Without dropout the pieces are those of
 the sentencepiece library.
 
 Merges never cross a blank that follows another character, so texts are cut
-there into chunks, and equal chunks of a slice are encoded once, all together.
+there into chunks. Equal chunks of a slice are encoded once, all together, and
+those in which a merge is skipped once more, each by itself.
 """
 
 from __future__ import annotations
@@ -80,13 +82,18 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _limit(dropout: float) -> np.uint64:
+    return np.uint64(min(int(dropout * 2.0 ** 64), 2 ** 64 - 1))
+
+
 def merge_chunks(symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, model: PieceModel,
-                 dropout: float) -> tuple[np.ndarray, np.ndarray]:
+                 dropout: float, met: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Merge every chunk (``starts`` are its symbols' places, ``keys`` its hash)
-    until no candidate is left. Returns the symbols and the chunk of each."""
+    until no candidate is left. Returns the symbols and the chunk of each; the
+    chunk and the hash of every candidate are added to ``met``."""
     chunk = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     place = np.arange(len(symbols)) - starts[chunk]
-    limit = np.uint64(int(dropout * (2 ** 64 - 1)))
+    limit = _limit(dropout)
 
     def candidates(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged piece of the pairs that start at the given places."""
@@ -97,9 +104,12 @@ def merge_chunks(symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, mode
         found = np.minimum(np.searchsorted(model.merges, pair), len(model.merges) - 1)
         known = model.merges[found] == pair
         inner, found = inner[known], found[known]
+        if dropout > 0 or met is not None:
+            hashes = _mix((place[at[inner]].astype(np.uint64) << np.uint64(21)) + model.merged[found].astype(np.uint64))
+        if met is not None:
+            met.append((chunk[at[inner]], hashes))
         if dropout > 0:
-            drawn = _mix(keys[chunk[at[inner]]] + _mix(
-                (place[at[inner]].astype(np.uint64) << np.uint64(21)) + model.merged[found].astype(np.uint64)))
+            drawn = _mix(keys[chunk[at[inner]]] + hashes)
             inner, found = inner[drawn >= limit], found[drawn >= limit]
         rank[inner], piece[inner] = model.ranks[found], model.merged[found]
         return rank, piece
@@ -139,6 +149,17 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def skipping(which: np.ndarray, keys: np.ndarray, met: list, chunks: int, dropout: float) -> np.ndarray:
+    """The occurrences (``which`` chunk each is, ``keys`` their hashes) that skip
+    any of the merges ``met`` on the way of their chunk."""
+    chunk, hashes = map(np.concatenate, zip(*met))
+    hashes = hashes[np.argsort(chunk, kind="stable")]
+    amounts = np.bincount(chunk, minlength=chunks)
+    opens, each = np.cumsum(amounts) - amounts, amounts[which]
+    drawn = _mix(np.repeat(keys, each) + hashes[_ragged(opens[which], each)])
+    return np.unique(np.repeat(np.arange(len(which)), each)[drawn < _limit(dropout)])
+
+
 def encode_texts(data: np.ndarray, starts: np.ndarray, model: PieceModel, dropout: float,
                  seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts and the start of each text among them."""
@@ -160,15 +181,23 @@ def encode_texts(data: np.ndarray, starts: np.ndarray, model: PieceModel, dropou
     offset = (np.arange(len(points)) - np.repeat(begin, lengths)).astype(np.uint64)
     hashes = np.add.reduceat(_mix(points.astype(np.uint64) * _PLACE[(offset & np.uint64(4095)).astype(np.int64)]
                                   + offset), begin)
-    if dropout > 0:
-        # Texts differ in how they split a word: each belongs to one of four kinds.
-        sizes = np.diff(starts).astype(np.uint64)
-        kind = _mix(sizes * _ODD + np.uint64(seed)) >> np.uint64(62)
-        text = np.searchsorted(first, begin, side="right") - 1
-        hashes = hashes + _mix(kind[text] + np.uint64(4 * seed + 1))
     keys, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
     cuts = np.append(0, np.cumsum(lengths[sample]))
-    made, chunk = merge_chunks(symbols[_ragged(begin[sample], lengths[sample])], cuts, keys, model, dropout)
+    met = [] if dropout > 0 else None
+    made, chunk = merge_chunks(symbols[_ragged(begin[sample], lengths[sample])], cuts, keys, model, 0, met)
+    if dropout > 0:
+        # A text's hash and the chunk's number in it make the key of an occurrence.
+        text = np.searchsorted(first, begin, side="right") - 1
+        opened = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+        number = (np.arange(len(begin)) - np.repeat(opened, np.diff(np.append(opened, len(begin))))).astype(np.uint64)
+        whole = np.add.reduceat(_mix(hashes + number * _ODD), opened)
+        whole = _mix(whole + np.array([seed]).astype(np.uint64) * _ODD)
+        own = _mix(np.repeat(whole, np.diff(np.append(opened, len(begin)))) + number * _ODD)
+        again = skipping(which, own, met, len(keys), dropout)
+        varied, part = merge_chunks(symbols[_ragged(begin[again], lengths[again])],
+                                    np.append(0, np.cumsum(lengths[again])), own[again], model, dropout)
+        made, chunk = np.append(made, varied), np.append(chunk, part + len(keys))
+        which[again] = len(keys) + np.arange(len(again))
     # Characters without a piece become the bytes of their UTF-8 form.
     odd = made >= model.size
     point = np.where(odd, made - model.size, 0)
@@ -183,7 +212,7 @@ def encode_texts(data: np.ndarray, starts: np.ndarray, model: PieceModel, dropou
         lead = np.array([0, 0, 0xC0, 0xE0, 0xF0])[total]
         ids[again] = model.first_byte + np.where(total == 1, code, np.where(
             turn == 0, lead | code >> 6 * (total - 1), 0x80 | bits))
-    amounts = np.bincount(chunk[source], minlength=len(keys))
+    amounts = np.bincount(chunk[source], minlength=which.max() + 1)
     opened = np.cumsum(amounts) - amounts
     tokens = ids[_ragged(opened[which], amounts[which])].astype(np.int32)
     until = np.append(0, np.cumsum(amounts[which]))

@@ -120,6 +120,27 @@ def test_pieces_restore_every_text(documents, texts, dropout):
                 assert row.pieces == library.encode(texts[row.doc_id] or ""), row.doc_id
 
 
+def test_dropout_varies_from_one_occurrence_to_the_next():
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = b" ".join([b"information"] * 3000)
+
+    def forms(dropout, seed=1):
+        tokens, _ = pieces.encode_texts(np.frombuffer(text, np.uint8), np.array([0, len(text)]), model, dropout, seed)
+        assert pieces.decode_ids(tokens.tolist(), model) == text
+        split, done = [], []
+        for piece in tokens.tolist():
+            if model.piece_bytes[piece].startswith(b" "):
+                done.append(tuple(split))
+                split = []
+            split.append(piece)
+        return [*done[1:], tuple(split)]
+
+    plain, varied = forms(0.0), forms(0.1)
+    assert len(varied) == 3000 and len(set(plain)) == 1 and len(set(varied)) > 10
+    assert 0.1 < sum(form != plain[0] for form in varied) / 3000 < 0.95
+    assert forms(0.1) == varied != forms(0.1, seed=2)
+
+
 def test_leaks_are_found_word_for_word_and_reworded(spark, texts):
     items = [(i, prose(500 + i, 30) + " The answer is " + prose(900 + i, 6)) for i in range(12)]
     benchmark = spark.createDataFrame([*items, (90, None), (91, ""), (92, "too short")], "item_id long, text string")
