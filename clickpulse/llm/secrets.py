@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by pattern, false positives removed by a forest.
 
 Everything runs as DataFrame expressions and Spark ML on the JVM. Candidates
-are long runs of key characters that hold a digit. A random forest judges each
+are long runs of key characters that hold a digit, issued keys with dots, and
+every value assigned to a credential's name. A random forest judges each
 by its own shape (length, changes between letters and digits, variety,
 dictionary words) and its surroundings (names, signs and quotes beside it, the
 path of the text).
@@ -17,15 +18,27 @@ from pyspark.sql import functions as F
 from clickpulse.llm.storage import stage
 from clickpulse.session import table_path
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
 BEFORE, AFTER = 48, 24
 TRAINING_FINDINGS = 10000
 SECRET = 0.5
+LONG = 16
 MASK = "[REDACTED]"
 
-CREDENTIAL_NAMES = "token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth"
+CREDENTIAL_NAMES = "token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth"
 # Fixed beginnings of keys that large services issue.
-ISSUED = "^(AKIA|ASIA|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|npm_|SG\\.)"
+ISSUED = "^(AKIA|ASIA|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|npm_|SG\\.|eyJ[\\w-]+\\.)"
+# Bounded, as it is also looked for behind a value.
+ASSIGNED = rf"(?i:{CREDENTIAL_NAMES})[\"'\w-]{{0,24}}\s{{0,3}}[=:]{{1,2}}\s{{0,3}}[\"'`]?"
+# A quoted value ends at its quote, another one before closing signs.
+VALUE = (r"(?:(?<=\")[^\s\"]+|(?<=')[^\s']+|(?<=`)[^\s`]+|"
+         r"(?<![\"'`])[^\s\"'`=:,;](?:\S*[^\s\"'`,;.)\]}>])?)")
+CANDIDATE = (rf"(?<=[=:\s\"'`])(?<=[=:]\s{{0,3}}[\"'`]?)(?<={ASSIGNED}){VALUE}|"
+             r"(?<![A-Za-z0-9_+/-])(?:(?:SG|eyJ[\w-]+)\.[\w-]{16,}(?:\.[\w-]+)*|"
+             r"(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2})")
+# Assigned values that are no secrets themselves: constants, variables and calls.
+REFERENCES = (r"^(?:(?:none|null|nil|true|false|undefined)$|[$<{%*]+[\w{(*]|"
+              r"(?:os|self|this|process|config|settings)\.|\w+\()")
+PLAIN_WORD = "^[A-Za-z]?[a-z]+$"
 PLACEHOLDERS = "example|sample|dummy|placeholder|changeme|your[_-]|xxxx|test[_-]"
 # Common words of identifiers and file names, which random keys do not contain.
 DICTIONARY = ("access|account|admin|archive|build|change|class|client|commit|config|content|count|customer|"
@@ -58,6 +71,11 @@ def _has(column: str, pattern: str) -> Column:
     return F.coalesce(F.col(column).rlike("(?i)" + pattern), F.lit(False)).cast("double")
 
 
+def _is_prose() -> Column:
+    """A plain word after a colon, without quotes, as in "the secret: patience"."""
+    return F.col("value").rlike(PLAIN_WORD) & F.col("before").rlike(r":\s+$")
+
+
 def with_features(found: DataFrame) -> DataFrame:
     """Add the array ``features`` that the forest reads."""
     size = F.length("value").cast("double")
@@ -69,21 +87,23 @@ def with_features(found: DataFrame) -> DataFrame:
         size, *share, variety, known, _has("path", "test|example|sample|fixture|doc"),
         _has("before", CREDENTIAL_NAMES), _has("before", r"[=:]\s*[\"'`]?$"), _has("before", r"[\"'`]$"),
         _has("after", r"^[\"'`]"), _has("before", PLACEHOLDERS), _has("value", ISSUED),
-        _has("value", PLACEHOLDERS)))
+        _has("value", PLACEHOLDERS), _has("before", ASSIGNED + "$"), _has("value", REFERENCES),
+        _is_prose().cast("double")))
 
 
 def labelled_by_rule(found: DataFrame) -> DataFrame:
     """Findings that their surroundings settle, with a ``label``.
 
     1: letters and digits that begin like an issued key or are assigned to a
-    credential's name. 0: plain numbers, placeholders, and values with several
-    dictionary words. All others stay out. Use reviewed findings instead where
+    credential's name. 0: plain numbers, placeholders, references to variables,
+    words of prose, and values with several dictionary words. All others stay out. Use reviewed findings instead where
     there are any.
     """
     mixed = F.col("value").rlike("[A-Za-z]") & ~F.col("value").rlike("(?i)" + PLACEHOLDERS)
-    named = F.col("before").rlike(rf"(?i)({CREDENTIAL_NAMES})[\"'\w-]*\s*[=:]+\s*[\"'`]?$")
+    named = F.col("before").rlike(ASSIGNED + "$")
+    other = F.col("value").rlike("(?i)" + REFERENCES) | _is_prose()
     worded = F.regexp_count("value", F.lit(f"(?i){DICTIONARY}")) >= 2
-    return found.withColumn("label", F.when(~mixed | worded, 0.0).when(
+    return found.withColumn("label", F.when(~mixed | worded | other, 0.0).when(
         named | F.col("value").rlike(ISSUED), 1.0)).where("label is not null")
 
 
@@ -119,12 +139,19 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
 
 def redact(documents: DataFrame, scored: DataFrame, least: float = SECRET) -> DataFrame:
-    """Replace every secret in the texts by a mask; all rows and columns stay."""
+    """Replace every secret in the texts by a mask; all rows and columns stay.
+    Short values are masked where they were found, as other words may hold them."""
     secrets = (scored.where(F.col("score") >= least).groupBy(F.col("doc_id").alias("holder"))
                .agg(F.collect_set("value").alias("secrets")))
-    longest_first = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
-    joined = documents.join(secrets, documents.doc_id.eqNullSafe(secrets.holder), "left")
+    gaps = F.split("text", CANDIDATE)
+    parts = F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda value, i: F.concat(
+        F.get(F.col("gaps"), i), F.when(F.array_contains("secrets", value), F.lit(MASK)).otherwise(value)))
+    found = F.concat(F.array_join(parts, ""), F.element_at("gaps", -1))
+    longest_first = F.array_sort(F.filter("secrets", lambda value: F.length(value) >= LONG),
+                                 lambda a, b: F.length(b) - F.length(a))
+    masked = F.aggregate(longest_first, found, lambda text, value: F.replace(text, value, F.lit(MASK)))
+    joined = documents.join(secrets, documents.doc_id.eqNullSafe(secrets.holder), "left").withColumn(
+        "gaps", F.when(F.col("secrets").isNotNull(), gaps))
     text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(masked)
     return joined.select(*(text.alias("text") if name == "text" else documents[name] for name in documents.columns))
 

@@ -207,6 +207,23 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert masked[200] is None and masked[201] == ""
 
 
+def test_short_and_dotted_secrets_are_masked(spark):
+    # Credentials made up for the test.
+    held = ['password = "Tr0ub4dor&3"', "db_password: hunter2!x", "API_KEY='QwErTyUiOpAsDfGhJkLz'", 'pwd="a@b.c$d!e"',
+            "key SG.abcdefghijklmnop1234.qrstuvwxyz567890ABCD", "sent eyJhbGciOiJIUzI1.eyJzdWIiOiIxMjM0NTY3.c2lnbmF0dXJl"]
+    values = ["Tr0ub4dor&3", "hunter2!x", "QwErTyUiOpAsDfGhJkLz", "a@b.c$d!e", held[4][4:], held[5][5:]]
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
+    rows = [(i, f"we {text} here", "src") for i, text in enumerate(held)]
+    rows += [(100 + i, f'token = "{key[:8 + i % 30]}" and', "src") for i, key in enumerate(keys)]
+    rows += [(200 + i, f"order {5000000000000000 + i * 7919} arrived", "src") for i in range(60)]
+    rows += [(300 + i, f"the secret: {word} is all", "src") for i, word in enumerate(WORDS)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, path string")
+    masked = {row.doc_id: row.text for row in secrets.redact(documents, secrets.scan(documents)).collect()}
+    for i, value in enumerate(values):
+        assert masked[i] == rows[i][1].replace(value, secrets.MASK)
+    assert all(masked[i] == text for i, text, _ in rows if i >= 200)
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     benchmark = spark.createDataFrame([(1, prose(1, 20))], "item_id long, text string")
