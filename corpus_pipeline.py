@@ -17,6 +17,20 @@ from clickpulse.llm.storage import stage
 from clickpulse.session import table_path
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Replace doc_id by a key of id and text, as ids may be null or repeated.
+    Keys sort by id, null ids last, and only equal rows share one."""
+    kind = docs.schema["doc_id"].dataType
+    return docs.withColumn("doc_id", F.struct(
+        F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit("0").cast(kind)).alias("id"),
+        F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")))
+
+
+def with_ids(keyed: DataFrame) -> DataFrame:
+    """Put the ids back in place of the keys."""
+    return keyed.withColumn("doc_id", F.when(~F.col("doc_id.missing"), F.col("doc_id.id")))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
@@ -26,21 +40,25 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
+    """Keep the document with the smallest id of each near-duplicate group.
+    Documents with a null or repeated id count as documents of their own."""
+    keyed = with_row_keys(docs)
+    groups = simhash.near_duplicates(keyed, shingle=4, radius=4)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return with_ids(keyed.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    found = decontamination.leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    found = decontamination.leaks(keyed, spark.read.parquet(table_path(data_dir, "benchmark")))
+    return with_ids(keyed.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mask; every document stays."""
-    return secrets.redact(docs, secrets.scan(docs.select("doc_id", "text", F.col("source").alias("path"))))
+    keyed = with_row_keys(docs)
+    return with_ids(secrets.redact(keyed, secrets.scan(keyed.select("doc_id", "text", F.col("source").alias("path")))))
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from clickpulse.llm import (decontamination, language, pieces, quality, repeats, secrets, sharding, simhash,
                             toxicity)
 
@@ -73,6 +74,22 @@ def test_groups_match_brute_force(documents, texts):
     assert [found[i].component_id for i in range(len(texts))] == groups
 
 
+def test_documents_with_null_or_repeated_ids_stay(spark, tmp_path):
+    texts = [prose(3000 + i, 80) for i in range(7)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (7, texts[4]), (9, texts[4]),
+            (None, texts[4]), (5, texts[2]), (None, texts[5]), (5, texts[6])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert kept.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
+    expected = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (7, texts[4]), (None, texts[5]),
+                (5, texts[6])]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+    spark.createDataFrame([(1, texts[5]), (2, texts[6])], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(expected[:5], key=str)
+
+
 def test_shard_links_connect_what_pairs_connect():
     random_bits = np.random.default_rng(1)
     seeds = random_bits.integers(0, 2 ** 63, 8, dtype=np.uint64)
