@@ -14,19 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.llm.columns import let, running_sums
 from clickpulse.session import table_path
 
 ACCEPTED = 0.5
 NEAR = 40
-BLOCK = 64
 SPANS = "array<struct<start: bigint, rank: int, end: bigint, kind: string, score: double>>"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once and use it in another expression."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -84,26 +79,6 @@ KINDS = (
 OTHER_NUMBERS = r"order|invoice|version|isbn|serial|part no|ticket"
 
 
-def _ends(lengths: Column) -> Column:
-    """Running sum of an array of lengths. Whole blocks are summed first, so
-    that no array is copied for every element."""
-    total = lambda values: F.aggregate(values, F.lit(0).cast("bigint"), lambda done, x: done + x)
-
-    def within(steps: Column) -> Column:
-        starts = F.aggregate(
-            F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int")),
-            F.array(F.lit(0).cast("bigint")), lambda done, i: F.array_append(
-                done, F.element_at(done, -1) + total(F.slice(steps, i * BLOCK + 1, BLOCK))))
-
-        def summed(before: Column) -> Column:
-            return F.transform(steps, lambda _, i: before[F.floor(i / BLOCK).cast("int")] + total(
-                F.slice(steps, F.floor(i / BLOCK).cast("int") * BLOCK + 1, i % BLOCK + 1)))
-
-        return _let(starts, summed)
-
-    return _let(lengths, within)
-
-
 def _spans(kind: Kind, rank: int) -> Column:
     """The valid spans of one kind in ``text``; positions count characters."""
     pattern = F.lit(kind.pattern)
@@ -126,12 +101,12 @@ def _spans(kind: Kind, rank: int) -> Column:
                 return F.filter(F.transform(values, span), lambda x: x.isNotNull() & (
                     F.lit(kind.certain) | (x["score"] >= ACCEPTED)))
 
-            return _let(_ends(steps), built)
+            return let(running_sums(steps), built)
 
-        return F.when(F.size(values) > 0, _let(F.split("text", kind.pattern, -1), scored))
+        return F.when(F.size(values) > 0, let(F.split("text", kind.pattern, -1), scored))
 
     found = F.regexp_extract_all("text", pattern, F.lit(0))
-    return F.coalesce(_let(found, located), F.array().cast(SPANS))
+    return F.coalesce(let(found, located), F.array().cast(SPANS))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ BLANK = np.isin(np.arange(256), list(b" \t"))
 _BYTES = np.arange(256)
 _FOLD = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+HALF = (1 << 15) - 1
 
 
 def words_of(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -72,7 +73,9 @@ def distinct_phrases(codes: np.ndarray, piece: np.ndarray, size: int, longest: i
 
 
 def _columns(longest: int) -> list[str]:
-    return [f"word_{i}" for i in range(longest)]
+    """Word numbers as two short columns each: the upper halves are nearly all
+    zero, so a shuffle compresses them to nothing."""
+    return [f"{half}_{i}" for i in range(longest) for half in ("low", "high")]
 
 
 def _routed(documents: DataFrame, parts: int, longest: int) -> DataFrame:
@@ -102,12 +105,13 @@ def _routed(documents: DataFrame, parts: int, longest: int) -> DataFrame:
         own = own.reshape(table.shape) - first[row][:, None]
         number = used % (size + 1)
         listed = words.take(pa.array(number, mask=number == size)).cast(pa.string())
-        lists = lambda values: pa.ListArray.from_arrays(
-            pa.array(np.append(opens, len(part)).astype(np.int32)), pa.array(values.astype(np.int32)))
+        lists = lambda values, kind: pa.ListArray.from_arrays(
+            pa.array(np.append(opens, len(part)).astype(np.int32)), pa.array(values.astype(kind)))
         return pa.RecordBatch.from_arrays([
             pa.array([language] * len(opens), pa.string()), pa.array(part[opens]),
             pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), listed),
-            *(lists(column) for column in own.T), lists(counts)],
+            *(lists(half, np.int16) for column in own.T for half in (column & HALF, column >> 15)),
+            lists(counts, np.int32)],
             names=["lang", "part", "words", *_columns(longest), "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +123,8 @@ def _routed(documents: DataFrame, parts: int, longest: int) -> DataFrame:
                     if starts[j] > starts[i]:
                         yield packed(language, data[starts[i]:starts[j]], starts[i:j + 1] - starts[i])
 
-    numbers = ", ".join(f"{name} array<int>" for name in [*_columns(longest), "counts"])
-    return documents.mapInArrow(run, f"lang string, part long, words array<string>, {numbers}")
+    numbers = ", ".join(f"{name} array<smallint>" for name in _columns(longest))
+    return documents.mapInArrow(run, f"lang string, part long, words array<string>, {numbers}, counts array<int>")
 
 
 def equal_partitions(table: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -159,8 +163,9 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGE
         words = pa.chunked_array([row["words"].values for row in rows]).combine_chunks().dictionary_encode("encode")
         shift = np.repeat(np.cumsum([0, *(len(row["words"]) for row in rows)])[:-1], [len(row["counts"]) for row in rows])
         numbers = words.indices.to_numpy().astype(np.int64)
-        join = lambda name: np.concatenate([row[name].values.to_numpy() for row in rows])
-        table, counts = np.stack([numbers[join(name) + shift] for name in names], 1), join("counts").astype(np.int64)
+        join = lambda name: np.concatenate([row[name].values.to_numpy() for row in rows]).astype(np.int64)
+        table, counts = np.stack([numbers[join(low) + (join(high) << 15) + shift]
+                                  for low, high in zip(names[::2], names[1::2])], 1), join("counts")
         bins = 1 << max(len(table).bit_length() + 1, 4)
         key = np.zeros(len(table), np.uint64)
         for column in table.T:
@@ -189,7 +194,9 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGE
         if held:
             yield from counted(held)
 
-    routed = _routed(texts, max(16, -(-size // PART_BYTES)), longest).repartition("lang", "part")
+    parts = max(16, -(-size // PART_BYTES))
+    # A fixed number of partitions keeps a task's input near one part.
+    routed = _routed(texts, parts, longest).repartition(4 * parts, "lang", "part")
     found = routed.sortWithinPartitions("lang", "part").mapInArrow(run, "lang string, words array<string>, count long")
     return found.withColumn("words", F.filter("words", lambda word: word.isNotNull()))
 

@@ -88,12 +88,18 @@ def anchors(padded: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[n
     return at, hashes[at]
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread every bit of the numbers over all bits, one to one."""
+    for odd, shift in ((_ODD[0], 32), (_ODD[1], 29)):
+        values = (values ^ (values >> np.uint64(shift))) * odd
+    return values ^ (values >> np.uint64(32))
+
+
 def _surroundings(padded: np.ndarray, at: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the fragment around each anchor."""
     total = np.zeros(len(at), np.uint64)
     for step in (*range(0, FRAGMENT - 8, 8), FRAGMENT - 8):
-        total = (total ^ _eights(padded, at - LEFT + step)) * _ODD[0]
-        total ^= total >> np.uint64(32)
+        total = _mixed(total ^ _eights(padded, at - LEFT + step)) + _ODD[1]
     return total
 
 
@@ -110,10 +116,11 @@ def _spread(values: np.ndarray, opens: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(values, np.diff(np.append(opens, size)))
 
 
-def _earlier(around: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Whether an earlier document has the same surroundings."""
-    order = np.argsort(around, kind="stable")
-    opens = _groups(around[order])
+def _earlier(around: np.ndarray, kinds: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Whether an earlier document has the same anchor and surroundings. Both
+    hashes must agree, which together are long enough to prove equality."""
+    order = np.lexsort((kinds, around))
+    opens = _groups(around[order], kinds[order])
     result = np.zeros(len(around), bool)
     if len(order):
         least = np.minimum.reduceat(documents[order], opens)
@@ -202,7 +209,7 @@ def _sketch(documents: DataFrame, parts: int) -> DataFrame:
                     continue
                 text = np.searchsorted(first, at, side="right") - 1
                 owner, place, around = ids[i:j][text], (at - first[text]).astype(np.int32), _surroundings(padded, at)
-                settled = _earlier(around, owner)
+                settled = _earlier(around, kinds, owner)
                 part = np.where(settled, -1, ((kinds >> np.uint64(32)) % np.uint64(parts)).astype(np.int64))
                 order = np.argsort(part, kind="stable")
                 opens = _groups(part[order])
@@ -223,7 +230,7 @@ def _settle(sketch: DataFrame) -> DataFrame:
             documents, places, kinds, around = (
                 np.concatenate([_numbers(row[name], kind) for row in rows]) for name, kind in (
                     ("documents", np.int64), ("places", np.int32), ("kinds", np.uint32), ("around", np.uint64)))
-            settled = np.ones(len(documents), bool) if rows[0]["part"] < 0 else _earlier(around, documents)
+            settled = np.ones(len(documents), bool) if rows[0]["part"] < 0 else _earlier(around, kinds, documents)
             if settled.any():
                 yield _by_document(documents[settled], places[settled], SETTLED)
             left = np.flatnonzero(~settled)

@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.llm.columns import let, running_sums
 from clickpulse.llm.storage import stage
 from clickpulse.session import table_path
 
@@ -33,7 +34,8 @@ ASSIGNED = rf"(?i:{CREDENTIAL_NAMES})[\"'\w-]{{0,24}}\s{{0,3}}[=:]{{1,2}}\s{{0,3
 VALUE = (r"(?:(?<=\")[^\s\"]+|(?<=')[^\s']+|(?<=`)[^\s`]+|"
          r"(?<![\"'`])[^\s\"'`=:,;](?:\S*[^\s\"'`,;.)\]}>])?)")
 CANDIDATE = (rf"(?<=[=:\s\"'`])(?<=[=:]\s{{0,3}}[\"'`]?)(?<={ASSIGNED}){VALUE}|"
-             r"(?<![A-Za-z0-9_+/-])(?:(?:SG|eyJ[\w-]+)\.[\w-]{16,}(?:\.[\w-]+)*|"
+             # The possessive repetitions need no stack, however long a key is.
+             r"(?<![A-Za-z0-9_+/-])(?:(?:SG|eyJ[\w-]+)\.[\w-]{16,}+(?:\.[\w-]++)*+|"
              r"(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}={0,2})")
 # Assigned values that are no secrets themselves: constants, variables and calls.
 REFERENCES = (r"^(?:(?:none|null|nil|true|false|undefined)$|[$<{%*]+[\w{(*]|"
@@ -52,19 +54,16 @@ DICTIONARY = ("access|account|admin|archive|build|change|class|client|commit|con
 def findings(documents: DataFrame) -> DataFrame:
     """Every candidate: doc_id, path, start (characters from 0), value, and
     the text just ``before`` and ``after`` it. A null text has none."""
-    found = (documents.select("doc_id", "path", "text", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-                              .alias("values")).where(F.size("values") > 0)
-             .withColumn("gaps", F.split("text", CANDIDATE)))
-    # The gaps and values alternate, so lengths up to a value give its start.
-    steps = F.transform("values", lambda value, i: F.length(value) + F.length(F.col("gaps")[i]))
-    ends = F.aggregate(steps, F.array(F.lit(0)), lambda done, n: F.concat(
-        done, F.array(F.element_at(done, -1) + n)))
-    items = F.transform("values", lambda value, i: F.struct(
-        (F.col("ends")[i] + F.length(F.col("gaps")[i])).alias("start"), value.alias("value"),
-        F.right(F.col("gaps")[i], F.lit(BEFORE)).alias("before"),
-        F.left(F.col("gaps")[i + 1], F.lit(AFTER)).alias("after")))
-    return (found.select("doc_id", "path", "values", "gaps", ends.alias("ends"))
-            .select("doc_id", "path", F.explode(items).alias("item")).select("doc_id", "path", "item.*"))
+    def items(values: Column, gaps: Column) -> Column:
+        # The gaps and values alternate, so lengths up to a value give its start.
+        steps = F.transform(values, lambda value, i: (F.length(value) + F.length(gaps[i])).cast("bigint"))
+        return let(running_sums(steps), lambda ends: F.transform(values, lambda value, i: F.struct(
+            (ends[i] - F.length(value)).alias("start"), value.alias("value"),
+            F.right(gaps[i], F.lit(BEFORE)).alias("before"), F.left(gaps[i + 1], F.lit(AFTER)).alias("after"))))
+
+    found = let(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda values: F.when(
+        F.size(values) > 0, let(F.split("text", CANDIDATE), lambda gaps: items(values, gaps))))
+    return documents.select("doc_id", "path", F.explode(found).alias("item")).select("doc_id", "path", "item.*")
 
 
 def _has(column: str, pattern: str) -> Column:
@@ -139,21 +138,28 @@ def scan(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
 
 def redact(documents: DataFrame, scored: DataFrame, least: float = SECRET) -> DataFrame:
-    """Replace every secret in the texts by a mask; all rows and columns stay.
-    Short values are masked where they were found, as other words may hold them."""
+    """Replace every secret in the texts by a mask; all rows and columns stay,
+    whatever their names. Short values are masked only where no word character
+    adjoins them, as other words may hold them."""
     secrets = (scored.where(F.col("score") >= least).groupBy(F.col("doc_id").alias("holder"))
                .agg(F.collect_set("value").alias("secrets")))
-    gaps = F.split("text", CANDIDATE)
-    parts = F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda value, i: F.concat(
-        F.get(F.col("gaps"), i), F.when(F.array_contains("secrets", value), F.lit(MASK)).otherwise(value)))
-    found = F.concat(F.array_join(parts, ""), F.element_at("gaps", -1))
-    longest_first = F.array_sort(F.filter("secrets", lambda value: F.length(value) >= LONG),
-                                 lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, found, lambda text, value: F.replace(text, value, F.lit(MASK)))
-    joined = documents.join(secrets, documents.doc_id.eqNullSafe(secrets.holder), "left").withColumn(
-        "gaps", F.when(F.col("secrets").isNotNull(), gaps))
-    text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(masked)
-    return joined.select(*(text.alias("text") if name == "text" else documents[name] for name in documents.columns))
+    whole = documents.select(F.struct("*").alias("row"), "text").join(
+        secrets, F.col("row.doc_id").eqNullSafe(F.col("holder")), "left")
+    gaps = F.when(F.col("secrets").isNotNull(), F.split("text", CANDIDATE))
+    parts = lambda gaps: F.transform(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda value, i: F.concat(
+        F.get(gaps, i), F.when(F.array_contains("secrets", value), F.lit(MASK)).otherwise(value)))
+    found = let(gaps, lambda gaps: F.concat(F.array_join(parts(gaps), ""), F.element_at(gaps, -1)))
+    longest_first = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
+
+    def mask(text: Column, value: Column) -> Column:
+        literal = F.regexp_replace(value, "([^A-Za-z0-9])", r"\\$1")
+        alone = F.concat(F.lit(r"(?<!\w)"), literal, F.lit(r"(?!\w)"))
+        return F.when(~F.contains(text, value), text).when(
+            F.length(value) >= LONG, F.replace(text, value, F.lit(MASK))).otherwise(
+            F.regexp_replace(text, alone, F.lit(MASK)))
+
+    masked = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(F.aggregate(longest_first, found, mask))
+    return whole.withColumn("row", F.col("row").withField("text", masked)).select("row.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,6 +241,54 @@ def test_short_and_dotted_secrets_are_masked(spark):
     assert all(masked[i] == text for i, text, _ in rows if i >= 200)
 
 
+def test_very_long_keys_and_many_candidates(spark):
+    # Keys made up for the test.
+    dotted = "eyJhbGciOiJIUzI1NiIs" + ".abcdefghijklmnop1234" * 50_000
+    many = " ".join(f"id {hashlib.sha1(str(i).encode()).hexdigest()}" for i in range(30_000))
+    documents = spark.createDataFrame([(1, f"see {dotted} here", "a"), (2, many, "b")],
+                                      "doc_id long, text string, path string")
+    found = secrets.findings(documents).groupBy("doc_id").agg(F.count("*").alias("n"), F.max("start").alias("last"))
+    assert {tuple(row) for row in found.collect()} == {(1, 1, 4), (2, 30_000, len(many) - 40)}
+
+
+def test_reviewed_findings_train_the_forest(spark):
+    """Reviewers took keys for secrets only in deployment files. All keys are made up."""
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(120)]
+    rows = [(i, f"id {key} end", "docs/list" if i % 2 else "deploy", "x", 1.0) for i, key in enumerate(keys)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, path string, secrets string, score double")
+    reviewed = secrets.findings(documents.where("doc_id < 80")).withColumn("label", (F.col("doc_id") % 2 == 0).cast("double"))
+    masked = secrets.redact(documents, secrets.scan(documents, reviewed))
+    assert masked.columns == documents.columns
+    for row in masked.collect():
+        assert (secrets.MASK in row.text) == (row.doc_id % 2 == 0) and row.secrets == "x"
+
+
+def test_short_secrets_are_masked_wherever_they_stand_alone(spark):
+    scored = spark.createDataFrame([(1, "a$b\\E1", 1.0)], "doc_id long, value string, score double")  # made up
+    documents = spark.createDataFrame([(1, "use a$b\\E1, not xa$b\\E12")], "doc_id long, text string")
+    assert secrets.redact(documents, scored).first().text == f"use {secrets.MASK}, not xa$b\\E12"
+
+
+def test_spans_that_differ_in_a_few_bytes_stay(spark):
+    base = "".join(chr(97 + (7 * i * i + i) % 26) for i in range(120))
+    rows = [(0, base)]
+    for i, start in enumerate(range(0, 108, 3), 1):
+        changed = list(base)
+        for at in (start, start + 4, start + 8):
+            changed[at] = chr(97 + (ord(changed[at]) - 97 + i) % 26)
+        rows.append((i, "".join(changed)))
+    owner = {}
+    for i, text in rows:
+        for k in range(len(text) - 49):
+            owner.setdefault(text[k:k + 50], i)
+    for row in repeats.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        text, gone = rows[row.doc_id][1], set()
+        for k in range(len(text) - 49):
+            if owner[text[k:k + 50]] < row.doc_id:
+                gone.update(range(k, k + 50))
+        assert sum(span.end - span.begin for span in row.spans) == len(gone), row.doc_id
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     benchmark = spark.createDataFrame([(1, prose(1, 20))], "item_id long, text string")
