@@ -34,9 +34,8 @@ def with_ids(keyed: DataFrame) -> DataFrame:
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    scored = quality.score(docs.withColumn("whole", F.col("text")), quality.quality_model(docs, labels))
-    kept = scored.where(F.col("score") >= quality.ACCEPTED).withColumnRenamed("whole", "text")
-    return kept.select(*docs.columns)
+    scored = quality.score(docs.select(F.struct("*").alias("row"), "text"), quality.quality_model(docs, labels))
+    return scored.where(F.col("score") >= quality.ACCEPTED).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
