@@ -11,4 +11,12 @@ Spark SQL expressions, so the same code serves batch and, where Spark
 allows it, Structured Streaming.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship the package's functions to Python workers by value, so executors do
+# not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -66,14 +66,19 @@ def array_elements(text: Column) -> Column:
     texts = F.when(single_value(text), F.from_json(text, "array<string>", PARSE_OPTIONS))
     values = F.from_json(text, "array<variant>", PARSE_OPTIONS)
 
-    def element(value: Column, i: Column) -> Column:
-        wrapped = F.to_json(F.struct(value.alias("v")))
-        quoted = F.substr(wrapped, F.lit(len('{"v":') + 1), F.length(wrapped) - len('{"v":}'))
-        kind = F.schema_of_variant(F.get(values, i))
-        is_string = F.coalesce(kind == "STRING", ~single_value(value))
-        return F.when(value.isNull(), F.lit("null")).when(is_string, quoted).otherwise(value)
-
-    return F.transform(texts, element)
+    def typed(kinds: Column) -> Column:
+        def element(value: Column, i: Column) -> Column:
+            wrapped = F.to_json(F.struct(value.alias("v")))
+            quoted = F.substr(wrapped, F.lit(len('{"v":') + 1), F.length(wrapped) - len('{"v":}'))
+            is_string = F.coalesce(F.get(kinds, i), ~single_value(value))
+            return F.when(value.isNull(), F.lit("null")).when(is_string, quoted).otherwise(value)
+
+        return F.transform(texts, element)
+
+    # The element types are found once per array: named inside the element's
+    # own expression, the whole text would be parsed again for each element.
+    are_strings = F.transform(values, lambda value: F.schema_of_variant(value) == "STRING")
+    return F.element_at(F.transform(F.array(are_strings), typed), 1)
 
 
 def valid_json(text: Column) -> Column:

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -30,15 +29,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-import clickpulse
 from clickpulse.policy import DEFAULT_POLICY, Policy
 from clickpulse.schemas import DECISION
 from clickpulse.session import materialize
 
-# Ship the package's functions to Python workers by value, so executors do
-# not need the package installed.
-cloudpickle.register_pickle_by_value(clickpulse)
-
 DECISION_COLUMNS = [f.name for f in DECISION.fields]
 
 

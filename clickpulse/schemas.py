@@ -119,6 +119,15 @@ ENRICHED_EVENT = _schema(
     ("category", StringType()),
 )
 
+# Rows of the event lake: enriched events, the message that each comes from, and
+# a number for the copies that a repeated catalog key makes of an event.
+LANDED_EVENT = StructType([
+    *ENRICHED_EVENT.fields,
+    StructField("partition_id", IntegerType()),
+    StructField("msg_offset", LongType()),
+    StructField("copy", IntegerType()),
+])
+
 # Rows of the event store as the lenient consumer writes them.
 ACCEPTED_EVENT = _schema(
     ("partition_id", IntegerType()),

@@ -21,8 +21,8 @@ from clickpulse.functions.histogram import DELAY_BOUNDS_MS
 from clickpulse.functions.json_fields import lenient_event, reject_reason
 from clickpulse.operators.events import MESSAGE_KEY, value_text
 from clickpulse.sinks.batches import write_batch
-from clickpulse.sinks.store import write_event_store
-from clickpulse.streaming.ingest import drop_redelivered
+from clickpulse.sinks.store import write_documents
+from clickpulse.streaming.deliveries import first_deliveries
 from clickpulse.streaming.runner import await_all, with_trigger
 
 STORE_COLUMNS = [*MESSAGE_KEY, "user_id", "event_type", "product_id", "timestamp", "price"]
@@ -48,12 +48,12 @@ def consumed_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     repeats an offset).
     """
     text = value_text(F.col("value"))
-    typed = messages.select(*MESSAGE_KEY, "kafka_ts", text.alias("value_text"),
-                            lenient_event(text).alias("e"))
-    flat = typed.select(*MESSAGE_KEY, "kafka_ts", "value_text",
-                        "e.user_id", "e.event_type", "e.product_id", "e.timestamp", "e.price",
-                        "e.event_ts", reject_reason(F.col("e")).alias("reason"))
-    return drop_redelivered(flat) if dedupe else flat
+    typed = messages.select(*MESSAGE_KEY, text.alias("value_text"), lenient_event(text).alias("e"))
+    flat = typed.select(*MESSAGE_KEY, "value_text", "e.user_id", "e.event_type", "e.product_id", "e.timestamp",
+                        "e.price", "e.event_ts", reject_reason(F.col("e")).alias("reason"))
+    # The payload of an accepted message is not needed any more.
+    flat = flat.withColumn("value_text", F.when(F.col("reason").isNotNull(), F.col("value_text")))
+    return first_deliveries(flat) if dedupe else flat
 
 
 def batch_delay_buckets(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -81,8 +81,8 @@ def run_consumer(consumed: DataFrame, paths: ConsumerPaths, trigger: str | None
         batch = batch.persist()
         try:
             accepted = batch.filter(F.col("reason").isNull())
-            write_event_store(accepted.select(*STORE_COLUMNS), batch_id, store_format,
-                              paths.store, store_options)
+            write_documents(accepted.select(*STORE_COLUMNS), MESSAGE_KEY, batch_id, store_format,
+                            paths.store, store_options)
             write_batch(batch.filter(F.col("reason").isNotNull())
                         .select(*MESSAGE_KEY, "reason", "value_text"), paths.rejects, batch_id)
             write_batch(batch_delay_buckets(batch, batch_id), paths.metrics, batch_id)
