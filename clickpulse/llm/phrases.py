@@ -161,9 +161,9 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGE
 
     def counted(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         words = pa.chunked_array([row["words"].values for row in rows]).combine_chunks().dictionary_encode("encode")
-        shift = np.repeat(np.cumsum([0, *(len(row["words"]) for row in rows)])[:-1], [len(row["counts"]) for row in rows])
-        numbers = words.indices.to_numpy().astype(np.int64)
-        join = lambda name: np.concatenate([row[name].values.to_numpy() for row in rows]).astype(np.int64)
+        shift = np.repeat(np.cumsum([0, *(len(row["words"]) for row in rows)], dtype=np.int32)[:-1], [len(row["counts"]) for row in rows])
+        numbers = words.indices.to_numpy()
+        join = lambda name: np.concatenate([row[name].values.to_numpy() for row in rows]).astype(np.int32)
         table, counts = np.stack([numbers[join(low) + (join(high) << 15) + shift]
                                   for low, high in zip(names[::2], names[1::2])], 1), join("counts")
         bins = 1 << max(len(table).bit_length() + 1, 4)
