@@ -33,8 +33,10 @@ REJECT_REASONS = ["malformed_json", "bad_timestamp", "bad_price"]
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Text fields keep a number's text; the VARIANT fields keep their JSON type.
-LENIENT_EVENT = ("user_id string, event_type string, product_id string, timestamp variant, price variant, "
-                 "_malformed string")
+LENIENT_EVENT = "user_id: string, event_type: string, product_id: string, timestamp: variant, price: variant"
+
+# A field that no payload has: it marks the end of what was added to a text.
+END = "_end_of_payload"
 
 
 def single_value(text: Column) -> Column:
@@ -49,11 +51,6 @@ def single_value(text: Column) -> Column:
     return F.coalesce(alone & followed, F.lit(False))
 
 
-def object_shaped(text: Column) -> Column:
-    """True when the text is one JSON value that opens with a brace."""
-    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & single_value(text)
-
-
 def array_elements(text: Column) -> Column:
     """Elements of a JSON array, each as compact JSON text; NULL for any
     other text.
@@ -87,10 +84,25 @@ def valid_json(text: Column) -> Column:
                                             PARSE_OPTIONS).isNotNull()
 
 
+def whole_object(text: Column, fields: str) -> tuple[Column, Column]:
+    """Parse a text as an object with ``fields``: whether it is one complete
+    JSON object and nothing else, and the object.
+
+    Spark's readers stop after the first value. Here the text is the first
+    element of an array that a marker ends, so one parse shows both: other text
+    after the object makes the array invalid, moves the marker or hides it.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END}":true}}]'))
+    parsed = F.from_json(marked, f"array<struct<{fields}, {END}: boolean>>", PARSE_OPTIONS)
+    complete = (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[END] & text.rlike(r"^\s*\{")
+    return F.coalesce(complete, F.lit(False)), F.get(parsed, F.lit(0))
+
+
 def strict_event(text: Column) -> Column:
     """Struct of the five event fields typed the strict way (PERMISSIVE); a
-    payload that is not shaped like an object gives NULL fields."""
-    return F.when(object_shaped(text), F.from_json(text, STRICT_EVENT, PARSE_OPTIONS))
+    payload that is not one JSON object gives NULL fields."""
+    complete, event = whole_object(text, ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in STRICT_EVENT))
+    return F.when(complete, event)
 
 
 def _json_type(v: Column) -> Column:
@@ -110,8 +122,7 @@ def lenient_event(text: Column) -> Column:
     (double), ``price_ok`` (false when a price is present but unusable) and
     ``event_ts`` (the timestamp text read as an instant).
     """
-    event = F.from_json(text, LENIENT_EVENT, PARSE_OPTIONS | {"columnNameOfCorruptRecord": "_malformed"})
-    is_object = object_shaped(text) & event["_malformed"].isNull()
+    is_object, event = whole_object(text, LENIENT_EVENT)
 
     timestamp = F.when(_json_type(event["timestamp"]) == "STRING",
                        F.try_variant_get(event["timestamp"], "$", "string"))
