@@ -5,12 +5,11 @@ import os
 import time
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from clickpulse.plans.jobs import run_batch_reports
 from clickpulse.schemas import ENRICHED_EVENT
 from clickpulse.sinks.batches import read_batches, read_latest_batch, write_batch
-from clickpulse.sinks.reports import export_reports
+from clickpulse.sinks.reports import export_reports, read_export
 from clickpulse.sources.files import EmptyLakeError, read_catalog, read_event_files, read_event_lake
 
 # A catalog and an event file laid out one object per line inside a JSON
@@ -71,9 +70,9 @@ def test_reports_export_and_read_back(spark, tmp_path):
     assert long[("revenue", "Toys", None)] is None
     assert ("revenue", None, None) not in long
     assert long[("time_analysis", None, dt.datetime(2026, 3, 31, 10, 0))] == 2
-    exported = spark.read.csv(f"{out}/time_analysis", header=True)
+    exported = read_export(spark, out, "time_analysis")
     assert exported.columns == ["window_start", "window_end", "count"]
-    revenue = spark.read.csv(f"{out}/revenue", header=True)
+    revenue = read_export(spark, out, "revenue")
     assert revenue.columns == ["category", "total_revenue"]
     assert not os.path.exists(f"{out}/category_counts")
 
@@ -88,9 +87,12 @@ def test_replayed_batch_replaces_its_earlier_attempt(spark, tmp_path):
     assert [r.n for r in read_latest_batch(spark, path).collect()] == [4]
 
 
-def test_export_never_replaces_existing_output(spark, tmp_path):
-    frame = spark.createDataFrame([("a", 1)], "k string, v int")
-    reports = {"event_counts": frame, "revenue": frame, "time_analysis": frame}
-    export_reports(reports, str(tmp_path))
-    with pytest.raises(AnalysisException):
-        export_reports(reports, str(tmp_path))
+def test_a_second_export_takes_the_place_of_the_first(spark, tmp_path):
+    out = str(tmp_path)
+    for value in (1, 2):
+        frame = spark.createDataFrame([("a", value)], "k string, v int")
+        export_reports({"event_counts": frame, "revenue": frame, "time_analysis": frame}, out)
+        assert [row.v for row in read_export(spark, out, "revenue").collect()] == [str(value)]
+    # A version without its completion mark is still being written.
+    os.makedirs(f"{out}/revenue/version=3")
+    assert [row.v for row in read_export(spark, out, "revenue").collect()] == ["2"]
