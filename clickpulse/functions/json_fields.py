@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from clickpulse.schemas import STRICT_EVENT
 from clickpulse.functions.event_time import parse_iso_time
 
-EVENT_FIELDS = ["user_id", "event_type", "product_id", "timestamp", "price"]
+TEXT_FIELDS = ["user_id", "event_type", "product_id", "timestamp"]
+EVENT_FIELDS = [*TEXT_FIELDS, "price"]
 
 # A decimal number written as text, blanks around it allowed.
 DECIMAL_TEXT_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -35,9 +36,18 @@ PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNu
 # Text fields keep a number's text; the VARIANT fields keep their JSON type.
 LENIENT_EVENT = "user_id: string, event_type: string, product_id: string, timestamp: variant, price: variant"
 
+# What the JSON reader makes of a fraction, true, false, an object or an array in
+# a text field. A string can look the same.
+REWRITTEN = r"(?m)^(?:-?\d+\.\d+(?:E-?\d+)?$|true$|false$|[{\[])"
+
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 # A field that no payload has: it marks the end of what was added to a text.
 END = "_end_of_payload"
 
+# Takes the values that a typed parse has to leave out.
+UNREAD = "_unread"
+
 
 def single_value(text: Column) -> Column:
     """True when the text is one JSON value and nothing else.
@@ -98,11 +108,42 @@ def whole_object(text: Column, fields: str) -> tuple[Column, Column]:
     return F.coalesce(complete, F.lit(False)), F.get(parsed, F.lit(0))
 
 
+def _json_type(v: Column) -> Column:
+    return F.schema_of_variant(v)
+
+
+def _field_start(names: list[str]) -> str:
+    # Inside a string the quotes would be escaped, so only real fields match.
+    return rf'("(?:{"|".join(names)})"\s*:\s*)'
+
+
+def with_quoted_numbers(text: Column, names: list[str]) -> Column:
+    """Put the numbers in the named fields of a payload in quotes. The JSON
+    reader would write them anew: ``7.50`` as ``7.5``."""
+    return F.regexp_replace(text, rf"{_field_start(names)}({JSON_NUMBER})(?=\s*[,}}])", '$1"$2"')
+
+
+def without_other_values(text: Column, names: list[str]) -> Column:
+    """Make the named fields null where they hold true, false, an object or an
+    array, which the JSON reader would take for text; the value moves to a
+    field that nothing reads."""
+    return F.regexp_replace(text, rf"{_field_start(names)}(?=[tf{{\[])", f'$1null,"{UNREAD}":')
+
+
+def _rewritten(event: Column, names: list[str]) -> Column:
+    """True when one of the parsed texts can come from a value that is neither a
+    string nor an integer. Few payloads have one, and these short texts are
+    much faster to search than the payload."""
+    return F.concat_ws("\n", *[event[name] for name in names]).rlike(REWRITTEN)
+
+
 def strict_event(text: Column) -> Column:
     """Struct of the five event fields typed the strict way (PERMISSIVE); a
     payload that is not one JSON object gives NULL fields."""
-    complete, event = whole_object(text, ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in STRICT_EVENT))
-    return F.when(complete, event)
+    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in STRICT_EVENT)
+    complete, event = whole_object(text, fields)
+    _, exact = whole_object(without_other_values(with_quoted_numbers(text, TEXT_FIELDS), TEXT_FIELDS), fields)
+    return F.when(complete, F.when(_rewritten(event, TEXT_FIELDS), exact).otherwise(event))
 
 
 def _json_type(v: Column) -> Column:
@@ -122,7 +163,10 @@ def lenient_event(text: Column) -> Column:
     (double), ``price_ok`` (false when a price is present but unusable) and
     ``event_ts`` (the timestamp text read as an instant).
     """
-    is_object, event = whole_object(text, LENIENT_EVENT)
+    names = ["user_id", "event_type", "product_id"]
+    is_object, plain = whole_object(text, LENIENT_EVENT)
+    _, exact = whole_object(with_quoted_numbers(text, names), LENIENT_EVENT)
+    event = F.when(is_object, F.when(_rewritten(plain, names), exact).otherwise(plain))
 
     timestamp = F.when(_json_type(event["timestamp"]) == "STRING",
                        F.try_variant_get(event["timestamp"], "$", "string"))

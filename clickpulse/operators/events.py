@@ -54,7 +54,7 @@ def parse_events(frame: DataFrame, text_col: str = "value_text") -> DataFrame:
     """Strict typing of the payload into the five event columns.
 
     A field that does not fit its type is NULL, a JSON number given for a
-    text field becomes its text, extra fields are dropped and a payload that
+    text field becomes the text it was sent as, extra fields are dropped and a payload that
     is not a JSON object yields NULLs; the row always stays.
     """
     parsed = strict_event(F.col(text_col))

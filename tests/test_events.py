@@ -68,13 +68,38 @@ def test_number_in_text_field_keeps_its_text(spark):
     assert row.event_ts == dt.datetime(2026, 2, 1, 4, 20, 48, 63000)
 
 
-@pytest.mark.parametrize("number", ["7.0", "12", "9" * 50])
+@pytest.mark.parametrize("number", ["7.0", "7.50", "-1e3", "0.10E+2", "12", "9" * 50])
 def test_both_typings_read_the_same_number_text(spark, number):
     frame = spark.createDataFrame([(0, 1, None, f'{{"user_id":{number}}}'.encode())], EVENT_MESSAGES)
     assert ev.strict_events(frame).first().user_id == number
     assert ev.coerce_events(frame).first().user_id == number
 
 
+# Payloads made up for the test: (payload, strict user, lenient user)
+TEXT_CASES = [
+    ('{"user_id":true}', None, "true"),
+    ('{"user_id":{"a":1.50}}', None, '{"a":1.5}'),
+    ('{"user_id":[1]}', None, "[1]"),
+    ('{"user_id":null,"event_type":1}', None, None),
+    ('{"meta":{"user_id":1.50},"user_id":"2.50"}', "2.50", "2.50"),
+    ('{"note":"\\"user_id\\": 3.10, 4","user_id" : 2.50 }', "2.50", "2.50"),
+    ('{"user_id":7.5.0}', None, None),
+    ('{"user_id":true,"event_type":[{"user_id":1}],"user_id":false}', None, "false"),
+    ('{"user_id":"a","user_id":7.50}', "7.50", "7.50"),
+    ('{"user_id":"\\u00e9 \\\\","event_type":5}', "é \\", "é \\"),
+    ('{"list":[' + "1.5,\"a 1\"," * 50_000 + '0],"user_id":7.50}', "7.50", "7.50"),
+    ('{"user_id":7.50', None, None),
+]
+
+
+def test_only_strings_and_numbers_are_strict_texts(spark):
+    frame = spark.createDataFrame([(0, i, None, case[0].encode()) for i, case in enumerate(TEXT_CASES)], EVENT_MESSAGES)
+    strict = {row.msg_offset: row.user_id for row in ev.strict_events(frame).collect()}
+    lenient = {row.msg_offset: row.user_id for row in ev.coerce_events(frame).collect()}
+    for i, (payload, strict_user, lenient_user) in enumerate(TEXT_CASES):
+        assert (strict[i], lenient[i]) == (strict_user, lenient_user), payload[:80]
+
+
 def test_lenient_reasons_and_prices(messages):
     coerced = {r.msg_offset: r for r in ev.coerce_events(messages).collect() if r.partition_id == 0}
     for i, (_, _, _, reason, price) in enumerate(CASES):
