@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.policy import DEFAULT_POLICY
 
+DAY_MS = 24 * 60 * 60 * 1000
+
 
 def replica_minutes(replicas: DataFrame, sample_s: int = 30) -> DataFrame:
     """Sampled replicas times the sample interval, in minutes, per run."""
@@ -26,26 +28,44 @@ def run_labels(replicas: DataFrame) -> DataFrame:
                                                F.min("method").alias("method"))
 
 
-def recovery_times(signals: DataFrame, sla_ms: float = DEFAULT_POLICY.delay_sla_ms) -> DataFrame:
+def recovery_times(signals: DataFrame, sla_ms: float = DEFAULT_POLICY.delay_sla_ms,
+                   segment_ms: int = DAY_MS) -> DataFrame:
     """Overload episodes (P95 above the SLA) and the seconds to recover.
 
     Ticks with an undefined P95 are skipped. An episode starts at a breach
     whose previous kept tick was not a breach (or that is the first kept
     tick) and ends at the next kept tick at or below the SLA; it has no end
-    when that never comes. The end is found with a running minimum over the
-    ticks in reverse order, which stays linear in the number of ticks.
+    when that never comes.
+
+    Ticks are put in order per pipeline and ``segment_ms`` of time. What an
+    episode needs from other segments, the state before it and the next
+    recovery after it, comes from one summary row per segment, so no task
+    holds the whole history of a pipeline.
     """
-    kept = signals.filter(F.col("p95_ms").isNotNull()).select("pipeline_id", "tick_ms", "p95_ms")
-    forward = Window.partitionBy("pipeline_id").orderBy("tick_ms")
-    backward = (Window.partitionBy("pipeline_id").orderBy(F.col("tick_ms").desc())
-                .rowsBetween(Window.unboundedPreceding, -1))
     breach = F.col("p95_ms") > sla_ms
-    marked = (kept.withColumn("_breach", breach)
-              .withColumn("_prev_breach", F.lag(breach).over(forward))
-              .withColumn("end_tick_ms", F.min(F.when(~breach, F.col("tick_ms"))).over(backward)))
-    starts = marked.filter(F.col("_breach") & ~F.coalesce(F.col("_prev_breach"), F.lit(False)))
-    return starts.select("pipeline_id", F.col("tick_ms").alias("start_tick_ms"), "end_tick_ms",
-                         ((F.col("end_tick_ms") - F.col("tick_ms")) / 1000.0).alias("recovery_s"))
+    kept = signals.filter(F.col("p95_ms").isNotNull()).select(
+        "pipeline_id", "tick_ms", F.floor(F.col("tick_ms") / segment_ms).alias("segment"), breach.alias("breach"),
+        F.when(~breach, F.col("tick_ms")).alias("ok_ms"))
+
+    segment = Window.partitionBy("pipeline_id", "segment")
+    later_ticks = segment.orderBy(F.col("tick_ms").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (kept.withColumn("before", F.lag("breach").over(segment.orderBy("tick_ms")))
+              .withColumn("recovered_ms", F.min("ok_ms").over(later_ticks))
+              .filter(F.col("breach") & ~F.coalesce("before", F.lit(False))))
+
+    pipeline = Window.partitionBy("pipeline_id")
+    later_segments = pipeline.orderBy(F.col("segment").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    around = (kept.groupBy("pipeline_id", "segment")
+              .agg(F.max_by("breach", "tick_ms").alias("last"), F.min("ok_ms").alias("first_ok_ms"))
+              .select("pipeline_id", "segment", F.lag("last").over(pipeline.orderBy("segment")).alias("entered"),
+                      F.min("first_ok_ms").over(later_segments).alias("next_ok_ms")))
+
+    # A start without a tick before it in its segment may continue an episode.
+    return (starts.join(around, ["pipeline_id", "segment"])
+            .filter(~F.coalesce("before", "entered", F.lit(False)))
+            .withColumn("end_tick_ms", F.coalesce("recovered_ms", "next_ok_ms"))
+            .select("pipeline_id", F.col("tick_ms").alias("start_tick_ms"), "end_tick_ms",
+                    ((F.col("end_tick_ms") - F.col("tick_ms")) / 1000.0).alias("recovery_s")))
 
 
 def sla_breach_share(signals: DataFrame, labels: DataFrame,
