@@ -6,9 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from clickpulse.operators.events import strict_events
-from clickpulse.plans import events, jobs, streams, telemetry
-from clickpulse.sources.tables import read_table
+from clickpulse.plans import events, jobs, telemetry
 from tests.support import data_dir, duck
 
 
@@ -69,23 +67,6 @@ def test_upload_elements_equal_the_parsed_files(spark, folder):
     assert all(type(got[k].get("price")) is type(want[k].get("price")) for k in want if isinstance(want[k], dict))
 
 
-def test_watermark_drops_match_a_replay(spark, folder):
-    got = streams.watermark_dropped_rows(spark, folder).toPandas()
-    typed = strict_events(read_table(spark, folder, "event_messages"), keep=["kafka_ts"]).toPandas()
-    typed = typed[typed.event_ts.notna()].copy()
-    typed["batch"] = typed.kafka_ts.dt.floor("1min")
-    typed["window_end"] = typed.event_ts.dt.floor("10s") + pd.Timedelta(seconds=10)
-    rows, drops, seen_max = {}, {}, None
-    for batch, group in sorted(typed.groupby("batch"), key=lambda kv: kv[0]):
-        mark = None if seen_max is None else seen_max - pd.Timedelta(seconds=60)
-        rows[batch] = len(group)
-        drops[batch] = 0 if mark is None else int((group.window_end <= mark).sum())
-        top = group.event_ts.max()
-        seen_max = top if seen_max is None else max(seen_max, top)
-    assert dict(zip(got.batch_start, got.rows)) == rows
-    assert dict(zip(got.batch_start, got.dropped)) == drops
-
-
 def test_health_gauges_mirror_the_decision_rows(spark, folder):
     rows = telemetry.autoscaler_rows(spark, folder).toPandas()
     gauges = telemetry.health_gauges(spark, folder).toPandas()

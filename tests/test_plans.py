@@ -58,7 +58,7 @@ def test_message_scan_reads_only_needed_columns(spark):
 
 UNPARTITIONED = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,()]*\b(ASC|DESC)\b)")
 # Running maxima over the whole arrival order keep one window over one row per day.
-DAY_LEVEL = {"late_arrivals", "watermark_dropped_rows"}
+DAY_LEVEL = {"late_arrivals"}
 STREAMS_AND_JOBS = {"streaming_ingest_job", "live_counts_10s", "finalized_live_counts",
                     "consumer_store_job", "kpi_refresh_job", "batch_reports_job",
                     "bulk_upload_job", "autoscaler_job"}

@@ -12,13 +12,19 @@ from clickpulse.sinks.batches import read_batches
 from clickpulse.sources.files import read_event_lake
 from clickpulse.sources.tables import read_folder_stream
 from clickpulse.streaming.consumer import batch_delay_buckets
-from clickpulse.streaming.ingest import IngestPaths, run_ingest
+from clickpulse.streaming.ingest import IngestPaths, dropped_as_late, reached_watermark, run_ingest
 
 RUNS = [
     ["10:00:01", "10:00:09", "10:00:10", "10:01:10"],
     ["10:00:05", "10:00:15", "10:02:00"],
     ["10:10:00"],
 ]
+# Events that each run's counts lack, of all that landed so far in their window.
+DROPPED = [
+    set(),
+    {("10:00:00", 3, 1)},
+    {("10:00:00", 3, 1)},
+]
 EMITTED = [
     {("10:00:00", 2)},
     {("10:00:10", 2)},
@@ -47,7 +53,9 @@ def test_late_rows_miss_counts_but_reach_the_lake(spark, tmp_path):
             rows.append(rows[0])  # an exact redelivery counts once
         offset += len(times)
         spark.createDataFrame(rows, EVENT_MESSAGES).write.mode("append").parquet(topic)
-        run_ingest(spark, read_folder_stream(spark, topic, EVENT_MESSAGES), catalog, paths)
+        queries = run_ingest(spark, read_folder_stream(spark, topic, EVENT_MESSAGES), catalog, paths)
+        late = dropped_as_late(spark, paths, reached_watermark(queries[-1])).collect()
+        assert {(r.window_start.strftime("%H:%M:%S"), r.landed, r.dropped) for r in late} == DROPPED[run]
         windows = spark.read.parquet(paths.windows)
         got = {(r.window.start.strftime("%H:%M:%S"), r["count"]) for r in windows.collect()}
         assert got - seen == EMITTED[run]
