@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from clickpulse.plans import streams
 from clickpulse.schemas import EVENT_MESSAGES
 from clickpulse.sinks.batches import read_batches
 from clickpulse.sources.files import read_event_lake
@@ -125,3 +126,20 @@ def test_delay_buckets_count_accepted_messages_only(spark):
     rows = {r.le: (r["count"], r.processed) for r in batch_delay_buckets(batch, 4).collect()}
     assert rows.pop("+Inf") == (2, 3)
     assert set(rows.values()) == {(1, 3)}
+
+
+def _tables_of_files(spark, folder):
+    """Tables made up for the test, each a folder of files: three events, one
+    delivered twice, and a message that is no event."""
+    rows = _rows(["10:00:01", "10:00:09", "10:05:00"], 0)
+    rows += [rows[0], (0, 3, rows[0][2], b"no event")]
+    messages = spark.createDataFrame(rows, EVENT_MESSAGES).repartition(3)
+    messages.write.parquet(f"{folder}/event_messages.parquet")
+    (spark.createDataFrame([("P1", "Books")], "product_id string, category string")
+     .write.parquet(f"{folder}/products.parquet"))
+    return str(folder)
+
+
+def test_consumer_reads_a_table_of_several_files(spark, tmp_path):
+    stored = streams.consumer_store_job(spark, _tables_of_files(spark, tmp_path))
+    assert sorted(row.msg_offset for row in stored.collect()) == [0, 1, 2]
