@@ -143,3 +143,8 @@ def _tables_of_files(spark, folder):
 def test_consumer_reads_a_table_of_several_files(spark, tmp_path):
     stored = streams.consumer_store_job(spark, _tables_of_files(spark, tmp_path))
     assert sorted(row.msg_offset for row in stored.collect()) == [0, 1, 2]
+
+
+def test_finalized_counts_of_a_table_of_several_files(spark, tmp_path):
+    counts = streams.finalized_live_counts(spark, _tables_of_files(spark, tmp_path))
+    assert [(row.category, row["count"]) for row in counts.collect()] == [("Books", 2)]
