@@ -148,3 +148,8 @@ def test_consumer_reads_a_table_of_several_files(spark, tmp_path):
 def test_finalized_counts_of_a_table_of_several_files(spark, tmp_path):
     counts = streams.finalized_live_counts(spark, _tables_of_files(spark, tmp_path))
     assert [(row.category, row["count"]) for row in counts.collect()] == [("Books", 2)]
+
+
+def test_audit_of_a_table_of_several_files(spark, tmp_path):
+    audit = streams.ingest_audit_job(spark, _tables_of_files(spark, tmp_path)).first()
+    assert (audit.messages, audit.stored, audit.rejected, audit.missing, audit.repeated) == (4, 3, 1, 0, 0)
