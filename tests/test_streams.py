@@ -153,3 +153,10 @@ def test_finalized_counts_of_a_table_of_several_files(spark, tmp_path):
 def test_audit_of_a_table_of_several_files(spark, tmp_path):
     audit = streams.ingest_audit_job(spark, _tables_of_files(spark, tmp_path)).first()
     assert (audit.messages, audit.stored, audit.rejected, audit.missing, audit.repeated) == (4, 3, 1, 0, 0)
+
+
+def test_kpis_of_a_table_of_several_files(spark, tmp_path):
+    # Purchases made up for the test.
+    store = spark.range(4).selectExpr("CAST(id AS STRING) AS doc_id", "'purchase' AS event_type", "2.5D AS price")
+    store.repartition(2).write.parquet(f"{tmp_path}/stored_events.parquet")
+    assert tuple(streams.kpi_refresh_job(spark, str(tmp_path)).first()) == (4, 4, 10.0)
