@@ -160,3 +160,8 @@ def test_kpis_of_a_table_of_several_files(spark, tmp_path):
     store = spark.range(4).selectExpr("CAST(id AS STRING) AS doc_id", "'purchase' AS event_type", "2.5D AS price")
     store.repartition(2).write.parquet(f"{tmp_path}/stored_events.parquet")
     assert tuple(streams.kpi_refresh_job(spark, str(tmp_path)).first()) == (4, 4, 10.0)
+
+
+def test_live_counts_of_a_table_of_several_files(spark, tmp_path):
+    counts = streams.live_counts_10s(spark, _tables_of_files(spark, tmp_path))
+    assert sorted(row["count"] for row in counts.collect()) == [1, 2]
