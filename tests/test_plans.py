@@ -9,7 +9,8 @@ from clickpulse.operators import events as ev
 from clickpulse.operators.metrics import select_series
 from clickpulse.plans import events as event_plans
 from clickpulse.plans.index import named_queries
-from clickpulse.sources.tables import read_table
+from clickpulse.sources.tables import read_table, read_table_stream
+from clickpulse.streaming import ingest
 from tests.support import data_dir
 
 
@@ -75,3 +76,11 @@ def test_windows_are_partitioned(spark):
             assert found == 1, name
         else:
             assert found == 0, name
+
+
+def test_windows_read_each_payload_once(spark):
+    folder = data_dir("sf0.001")
+    typed = ingest.typed_messages(read_table_stream(spark, folder, "event_messages"))
+    plan = _plan(ingest.windowed_events(typed, read_table(spark, folder, "products"), delay=None))
+    # A filter on a parsed field would bring the whole parse along.
+    assert not re.search(r"Condition : .*from_json", plan)
