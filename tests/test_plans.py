@@ -84,3 +84,9 @@ def test_windows_read_each_payload_once(spark):
     plan = _plan(ingest.windowed_events(typed, read_table(spark, folder, "products"), delay=None))
     # A filter on a parsed field would bring the whole parse along.
     assert not re.search(r"Condition : .*from_json", plan)
+
+
+
+def test_strict_fields_share_one_parse(spark):
+    plan = _plan(ev.parse_events(ev.decode_payload(read_table(spark, data_dir("sf0.001"), "event_messages"))))
+    assert 0 < plan.count("from_json(") < 20
