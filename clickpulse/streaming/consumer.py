@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.functions.histogram import DELAY_BOUNDS_MS
-from clickpulse.functions.json_fields import lenient_event, reject_reason
-from clickpulse.operators.events import MESSAGE_KEY, value_text
+from clickpulse.operators.events import MESSAGE_KEY, decode_payload, lenient_events
 from clickpulse.sinks.batches import write_batch
 from clickpulse.sinks.store import write_documents
 from clickpulse.streaming.deliveries import first_deliveries
@@ -47,12 +46,10 @@ def consumed_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     ``dedupe=False`` skips removing landed copies (a Kafka source never
     repeats an offset).
     """
-    text = value_text(F.col("value"))
-    typed = messages.select(*MESSAGE_KEY, text.alias("value_text"), lenient_event(text).alias("e"))
-    flat = typed.select(*MESSAGE_KEY, "value_text", "e.user_id", "e.event_type", "e.product_id", "e.timestamp",
-                        "e.price", "e.event_ts", reject_reason(F.col("e")).alias("reason"))
     # The payload of an accepted message is not needed any more.
-    flat = flat.withColumn("value_text", F.when(F.col("reason").isNotNull(), F.col("value_text")))
+    refused_text = F.when(F.col("reason").isNotNull(), F.col("value_text")).alias("value_text")
+    flat = lenient_events(decode_payload(messages)).select(
+        *MESSAGE_KEY, refused_text, "user_id", "event_type", "product_id", "timestamp", "price", "event_ts", "reason")
     return first_deliveries(flat) if dedupe else flat
 
 

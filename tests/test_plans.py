@@ -11,6 +11,7 @@ from clickpulse.plans import events as event_plans
 from clickpulse.plans.index import named_queries
 from clickpulse.sources.tables import read_table, read_table_stream
 from clickpulse.streaming import ingest
+from clickpulse.streaming.consumer import consumed_messages
 from tests.support import data_dir
 
 
@@ -86,6 +87,10 @@ def test_windows_read_each_payload_once(spark):
     assert not re.search(r"Condition : .*from_json", plan)
 
 
+def test_consumer_types_each_payload_once(spark):
+    plan = _plan(consumed_messages(read_table(spark, data_dir("sf0.001"), "event_messages"), dedupe=False))
+    assert 0 < plan.count("from_json(") < 20
+
 
 def test_strict_fields_share_one_parse(spark):
     plan = _plan(ev.parse_events(ev.decode_payload(read_table(spark, data_dir("sf0.001"), "event_messages"))))
