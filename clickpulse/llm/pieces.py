@@ -38,7 +38,8 @@ _PLACE = np.random.default_rng(99).integers(0, 1 << 63, size=4096, dtype=np.uint
 class PieceModel:
     """Pieces, and every merge of two symbols as left * 2^21 + right. Symbols
     are piece ids, or ``size`` + code point for characters without a piece;
-    ``symbols`` has the one of every character."""
+    ``symbols`` has the one of every character, and ``likely`` is true in the
+    slot of every merge."""
 
     size: int
     first_byte: int
@@ -47,6 +48,12 @@ class PieceModel:
     merges: np.ndarray
     merged: np.ndarray
     ranks: np.ndarray
+    likely: np.ndarray
+
+
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """Place of each pair of symbols in the table of likely merges."""
+    return (pairs.astype(np.uint64) * _ODD >> np.uint64(44)).astype(np.int64)
 
 
 def load_pieces(path: str) -> PieceModel:
@@ -73,8 +80,10 @@ def load_pieces(path: str) -> PieceModel:
             symbols[ord(piece)] = i
     as_bytes = [bytes([i - model.piece_to_id("<0x00>")]) if model.is_byte(i) else
                 model.id_to_piece(i).replace(chr(BLANK), " ").encode() if i in order else b"" for i in range(size)]
+    slots = np.zeros(1 << 20, bool)
+    slots[_slot(keys)] = True
     return PieceModel(size, model.piece_to_id("<0x00>"), as_bytes, symbols, keys, merged,
-                      np.array([order[i] for i in merged.tolist()], np.int64))
+                      np.array([order[i] for i in merged.tolist()], np.int64), slots)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -101,6 +110,9 @@ def merge_chunks(symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, mode
         inner = np.flatnonzero(at + 1 < len(symbols))
         inner = inner[chunk[at[inner]] == chunk[at[inner] + 1]]
         pair = symbols[at[inner]] << 21 | symbols[at[inner] + 1]
+        # Most pairs are no merge: a small table tells them before the search.
+        maybe = np.flatnonzero(model.likely[_slot(pair)])
+        inner, pair = inner[maybe], pair[maybe]
         found = np.minimum(np.searchsorted(model.merges, pair), len(model.merges) - 1)
         known = model.merges[found] == pair
         inner, found = inner[known], found[known]

@@ -137,6 +137,12 @@ def test_pieces_restore_every_text(documents, texts, dropout):
                 assert row.pieces == library.encode(texts[row.doc_id] or ""), row.doc_id
 
 
+def test_likely_merges_hold_every_merge_and_little_else():
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert model.likely[pieces._slot(model.merges)].all()
+    assert model.likely.mean() < 0.1
+
+
 def test_dropout_varies_from_one_occurrence_to_the_next():
     model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     text = b" ".join([b"information"] * 3000)
