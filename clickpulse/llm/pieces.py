@@ -30,6 +30,7 @@ from clickpulse.session import table_path
 
 BLANK = 0x2581
 NONE = np.iinfo(np.int64).max
+END = (1 << 21) - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.random.default_rng(99).integers(0, 1 << 63, size=4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -38,8 +39,9 @@ _PLACE = np.random.default_rng(99).integers(0, 1 << 63, size=4096, dtype=np.uint
 class PieceModel:
     """Pieces, and every merge of two symbols as left * 2^21 + right. Symbols
     are piece ids, or ``size`` + code point for characters without a piece;
-    ``symbols`` has the one of every character, and ``likely`` is true in the
-    slot of every merge."""
+    ``symbols`` has the one of every character. ``ranks`` orders the merges, and
+    ``ranked`` is the piece that merges of a rank make. ``likely`` is true in the
+    slot of every merge, and ``held`` has a merge of that slot."""
 
     size: int
     first_byte: int
@@ -48,7 +50,9 @@ class PieceModel:
     merges: np.ndarray
     merged: np.ndarray
     ranks: np.ndarray
+    ranked: np.ndarray
     likely: np.ndarray
+    held: np.ndarray
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
@@ -66,7 +70,8 @@ def load_pieces(path: str) -> PieceModel:
              if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
     symbol = lambda part: plain.get(part, size + ord(part) if len(part) == 1 else None)
     merges = {}
-    order = {i: rank for rank, i in enumerate(sorted(plain.values(), key=lambda i: (-model.get_score(i), i)))}
+    ranked = sorted(plain.values(), key=lambda i: (-model.get_score(i), i))
+    order = {i: rank for rank, i in enumerate(ranked)}
     for piece, i in plain.items():
         for cut in range(1, len(piece)):
             left, right = symbol(piece[:cut]), symbol(piece[cut:])
@@ -80,10 +85,11 @@ def load_pieces(path: str) -> PieceModel:
             symbols[ord(piece)] = i
     as_bytes = [bytes([i - model.piece_to_id("<0x00>")]) if model.is_byte(i) else
                 model.id_to_piece(i).replace(chr(BLANK), " ").encode() if i in order else b"" for i in range(size)]
-    slots = np.zeros(1 << 20, bool)
-    slots[_slot(keys)] = True
+    likely, held = np.zeros(1 << 20, bool), np.zeros(1 << 20, np.int32)
+    likely[_slot(keys)] = True
+    held[_slot(keys)] = np.arange(len(keys))
     return PieceModel(size, model.piece_to_id("<0x00>"), as_bytes, symbols, keys, merged,
-                      np.array([order[i] for i in merged.tolist()], np.int64), slots)
+                      np.array([order[i] for i in merged.tolist()], np.int64), np.array(ranked, np.int64), likely, held)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -99,61 +105,67 @@ def merge_chunks(symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, mode
                  dropout: float, met: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Merge every chunk (``starts`` are its symbols' places, ``keys`` its hash)
     until no candidate is left. Returns the symbols and the chunk of each; the
-    chunk and the hash of every candidate are added to ``met``."""
-    chunk = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    place = np.arange(len(symbols)) - starts[chunk]
+    chunk and the hash of every candidate are added to ``met``.
+
+    Symbols stay where they are and know their neighbours. The agenda has the
+    rank and the place of the merge that starts at each symbol, so the least
+    entry of a chunk is its next merge.
+    """
+    size, lengths = len(symbols), np.diff(starts)
+    chunk = np.repeat(np.arange(len(lengths)), lengths)
     limit = _limit(dropout)
-
-    def candidates(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and merged piece of the pairs that start at the given places."""
-        rank, piece = np.full(len(at), NONE), np.zeros(len(at), np.int64)
-        inner = np.flatnonzero(at + 1 < len(symbols))
-        inner = inner[chunk[at[inner]] == chunk[at[inner] + 1]]
-        pair = symbols[at[inner]] << 21 | symbols[at[inner] + 1]
+    # The place after the last one stands for the end of every chunk; no merge has its symbol.
+    symbols = np.append(symbols, END).astype(np.int32)
+    after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+    after[starts[1:] - 1] = before[starts[:-1]] = size
+
+    def candidates(at: np.ndarray) -> None:
+        """Put the merges that start at the given places on the agenda."""
+        agenda[at] = NONE
+        pair = symbols[at].astype(np.int64) << 21 | symbols[after[at]]
+        slot = _slot(pair)
         # Most pairs are no merge: a small table tells them before the search.
-        maybe = np.flatnonzero(model.likely[_slot(pair)])
-        inner, pair = inner[maybe], pair[maybe]
-        found = np.minimum(np.searchsorted(model.merges, pair), len(model.merges) - 1)
-        known = model.merges[found] == pair
-        inner, found = inner[known], found[known]
+        maybe = np.flatnonzero(model.likely[slot])
+        at, pair, found = at[maybe], pair[maybe], model.held[slot[maybe]]
+        other = np.flatnonzero(model.merges[found] != pair)
+        found[other] = np.minimum(np.searchsorted(model.merges, pair[other]), len(model.merges) - 1)
+        known = np.flatnonzero(model.merges[found] == pair)
+        at, found = at[known], found[known]
         if dropout > 0 or met is not None:
-            hashes = _mix((place[at[inner]].astype(np.uint64) << np.uint64(21)) + model.merged[found].astype(np.uint64))
+            place = (at - starts[chunk[at]]).astype(np.uint64)
+            hashes = _mix((place << np.uint64(21)) + model.merged[found].astype(np.uint64))
         if met is not None:
-            met.append((chunk[at[inner]], hashes))
+            met.append((chunk[at], hashes))
         if dropout > 0:
-            drawn = _mix(keys[chunk[at[inner]]] + hashes)
-            inner, found = inner[drawn >= limit], found[drawn >= limit]
-        rank[inner], piece[inner] = model.ranks[found], model.merged[found]
-        return rank, piece
-
-    rank, piece = candidates(np.arange(len(symbols)))
-    done_symbols, done_chunks = [], []
-    while len(symbols):
-        opens = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
-        lengths = np.diff(np.append(opens, len(chunk)))
-        best = np.repeat(np.minimum.reduceat(rank, opens), lengths)
+            kept = np.flatnonzero(_mix(keys[chunk[at]] + hashes) >= limit)
+            at, found = at[kept], found[kept]
+        agenda[at] = model.ranks[found] << 32 | at
+
+    agenda = np.full(size + 1, NONE)
+    candidates(np.arange(size))
+    gone = np.zeros(size + 1, bool)
+    open_places, merged = np.arange(size), 0
+    while len(open_places):
+        opens = np.cumsum(lengths) - lengths
+        best = np.minimum.reduceat(agenda[open_places], opens)
         active = best < NONE
-        if not active.all():
-            done_symbols.append(symbols[~active])
-            done_chunks.append(chunk[~active])
-            symbols, chunk, place, rank, piece, best = (
-                x[active] for x in (symbols, chunk, place, rank, piece, best))
-            if not len(symbols):
-                break
-        at = np.flatnonzero(rank == best)
-        at = at[np.append(True, chunk[at[1:]] != chunk[at[:-1]])]
-        symbols[at] = piece[at]
-        keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        at -= np.arange(len(at))
-        symbols, chunk, place, rank, piece = (x[keep] for x in (symbols, chunk, place, rank, piece))
-        touched = np.zeros(len(symbols), bool)
-        touched[at] = touched[np.maximum(at - 1, 0)] = True
-        changed = np.flatnonzero(touched)
-        rank[changed], piece[changed] = candidates(changed)
-    chunk = np.concatenate(done_chunks) if done_chunks else chunk
-    order = np.argsort(chunk, kind="stable")
-    return (np.concatenate(done_symbols) if done_symbols else symbols)[order], chunk[order]
+        best = best[active]
+        at = best & 0xFFFFFFFF
+        right = after[at]
+        symbols[at] = model.ranked[best >> 32]
+        gone[right], agenda[right] = True, NONE
+        after[at] = after[right]
+        before[after[at]] = at
+        left = before[at]
+        candidates(np.append(at, left[left < size]))
+        merged += len(at)
+        # Finished chunks and merged symbols leave the search once they are many.
+        if lengths[active].sum() - merged < 0.8 * len(open_places):
+            kept = np.repeat(active, lengths) & ~gone[open_places]
+            lengths = np.add.reduceat(kept, opens, dtype=np.int64)[active]
+            open_places, merged = open_places[kept], 0
+    kept = np.flatnonzero(~gone[:size])
+    return symbols[kept], chunk[kept]
 
 
 def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -169,7 +181,9 @@ def skipping(which: np.ndarray, keys: np.ndarray, met: list, chunks: int, dropou
     amounts = np.bincount(chunk, minlength=chunks)
     opens, each = np.cumsum(amounts) - amounts, amounts[which]
     drawn = _mix(np.repeat(keys, each) + hashes[_ragged(opens[which], each)])
-    return np.unique(np.repeat(np.arange(len(which)), each)[drawn < _limit(dropout)])
+    skips = np.zeros(len(which), bool)
+    skips[np.repeat(np.arange(len(which)), each)[drawn < _limit(dropout)]] = True
+    return np.flatnonzero(skips)
 
 
 def encode_texts(data: np.ndarray, starts: np.ndarray, model: PieceModel, dropout: float,

@@ -143,6 +143,22 @@ def test_likely_merges_hold_every_merge_and_little_else():
     assert model.likely.mean() < 0.1
 
 
+def test_most_merges_are_found_without_a_search():
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    held = model.merges[model.held[pieces._slot(model.merges)]]
+    assert (held == model.merges).mean() > 0.9
+
+
+def test_long_words_are_merged_like_short_ones():
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "".join(random.Random(8).choices("aeinorst", k=3000)) + " and short"
+    data = np.frombuffer(text.encode(), np.uint8)
+    tokens, _ = pieces.encode_texts(data, np.array([0, len(data)]), pieces.load_pieces(path), 0.0, 1)
+    assert tokens.tolist() == SentencePieceProcessor(model_file=path).encode(text)
+
+
 def test_dropout_varies_from_one_occurrence_to_the_next():
     model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     text = b" ".join([b"information"] * 3000)
