@@ -9,8 +9,8 @@ decode to the same text. Without dropout the pieces are those of
 the sentencepiece library.
 
 Merges never cross a blank that follows another character, so texts are cut
-there into chunks. Equal chunks of a slice are encoded once, all together, and
-those in which a merge is skipped once more, each by itself.
+there into chunks. Equal chunks of a slice are encoded once, all together. An
+occurrence that skips a merge goes on by itself from there.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField
 
-from clickpulse.llm.arrow_text import map_texts
+from clickpulse.llm.arrow_text import byte_view, map_texts, text_numbers
 from clickpulse.llm.language import characters
 from clickpulse.session import table_path
 
@@ -97,18 +97,40 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _place_hashes(points: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return _mix(points.astype(np.uint64) * _PLACE[places & 4095] + places.astype(np.uint64))
+
+
+# Most characters are these, near the start of their chunk.
+_COMMON = _place_hashes(np.tile(np.arange(128), 32), np.repeat(np.arange(32), 128))
+
+
+def _character_hashes(points: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hash of each character at its place in a chunk; their sum is the chunk's."""
+    hashes = _COMMON[(places & 31) << 7 | points & 127]
+    others = np.flatnonzero((points > 127) | (places > 31))
+    hashes[others] = _place_hashes(points[others], places[others])
+    return hashes
+
+
 def _limit(dropout: float) -> np.uint64:
     return np.uint64(min(int(dropout * 2.0 ** 64), 2 ** 64 - 1))
 
 
-def merge_chunks(symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, model: PieceModel,
-                 dropout: float, met: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Merge every chunk (``starts`` are its symbols' places, ``keys`` its hash)
-    until no candidate is left. Returns the symbols and the chunk of each; the
-    chunk and the hash of every candidate are added to ``met``.
+def _hashes(places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """Hash of merges that make the given pieces at places counted from their chunk's start."""
+    return _mix((places.astype(np.uint64) << np.uint64(21)) + pieces.astype(np.uint64))
+
+
+def merge_chunks(symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, places: np.ndarray, model: PieceModel,
+                 dropout: float, steps: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Merge every chunk (``starts`` are its symbols' indices, ``keys`` its hash,
+    ``places`` where in the chunk each symbol begins) until no candidate is left.
+    Returns the symbols and the chunk of each. Every round merges once in each
+    unfinished chunk; ``steps`` gets the indices of both symbols and the piece made.
 
     Symbols stay where they are and know their neighbours. The agenda has the
-    rank and the place of the merge that starts at each symbol, so the least
+    rank and the index of the merge that starts at each symbol, so the least
     entry of a chunk is its next merge.
     """
     size, lengths = len(symbols), np.diff(starts)
@@ -120,24 +142,20 @@ def merge_chunks(symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, mode
     after[starts[1:] - 1] = before[starts[:-1]] = size
 
     def candidates(at: np.ndarray) -> None:
-        """Put the merges that start at the given places on the agenda."""
+        """Put the merges that start at the given symbols on the agenda."""
         agenda[at] = NONE
         pair = symbols[at].astype(np.int64) << 21 | symbols[after[at]]
         slot = _slot(pair)
         # Most pairs are no merge: a small table tells them before the search.
         maybe = np.flatnonzero(model.likely[slot])
         at, pair, found = at[maybe], pair[maybe], model.held[slot[maybe]]
-        other = np.flatnonzero(model.merges[found] != pair)
+        known = model.merges[found] == pair
+        other = np.flatnonzero(~known)
         found[other] = np.minimum(np.searchsorted(model.merges, pair[other]), len(model.merges) - 1)
-        known = np.flatnonzero(model.merges[found] == pair)
+        known[other] = model.merges[found[other]] == pair[other]
         at, found = at[known], found[known]
-        if dropout > 0 or met is not None:
-            place = (at - starts[chunk[at]]).astype(np.uint64)
-            hashes = _mix((place << np.uint64(21)) + model.merged[found].astype(np.uint64))
-        if met is not None:
-            met.append((chunk[at], hashes))
         if dropout > 0:
-            kept = np.flatnonzero(_mix(keys[chunk[at]] + hashes) >= limit)
+            kept = np.flatnonzero(_mix(keys[chunk[at]] + _hashes(places[at], model.merged[found])) >= limit)
             at, found = at[kept], found[kept]
         agenda[at] = model.ranks[found] << 32 | at
 
@@ -152,7 +170,10 @@ def merge_chunks(symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, mode
         best = best[active]
         at = best & 0xFFFFFFFF
         right = after[at]
-        symbols[at] = model.ranked[best >> 32]
+        piece = model.ranked[best >> 32]
+        if steps is not None:
+            steps.append((at, right, piece))
+        symbols[at] = piece
         gone[right], agenda[right] = True, NONE
         after[at] = after[right]
         before[after[at]] = at
@@ -173,17 +194,44 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-def skipping(which: np.ndarray, keys: np.ndarray, met: list, chunks: int, dropout: float) -> np.ndarray:
-    """The occurrences (``which`` chunk each is, ``keys`` their hashes) that skip
-    any of the merges ``met`` on the way of their chunk."""
-    chunk, hashes = map(np.concatenate, zip(*met))
-    hashes = hashes[np.argsort(chunk, kind="stable")]
-    amounts = np.bincount(chunk, minlength=chunks)
-    opens, each = np.cumsum(amounts) - amounts, amounts[which]
-    drawn = _mix(np.repeat(keys, each) + hashes[_ragged(opens[which], each)])
-    skips = np.zeros(len(which), bool)
-    skips[np.repeat(np.arange(len(which)), each)[drawn < _limit(dropout)]] = True
-    return np.flatnonzero(skips)
+def merge_varied(symbols: np.ndarray, starts: np.ndarray, steps: list, which: np.ndarray, keys: np.ndarray,
+                 model: PieceModel, dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge with dropout those occurrences (``which`` chunk each is, ``keys``
+    their hashes) that skip any of the merges made in their chunk (``steps``).
+    Returns which occurrences these are, their symbols and the occurrence of each.
+
+    Up to the first merge that it skips, an occurrence is merged like its chunk,
+    so it goes on from there. Merges that its chunk never came to change nothing.
+    """
+    turn = np.repeat(np.arange(len(steps)), [len(at) for at, _, _ in steps])
+    at, right, piece = map(np.concatenate, zip(*steps))
+    chunk = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[at]
+    amounts = np.bincount(chunk, minlength=len(starts) - 1)
+    opens = np.cumsum(amounts) - amounts
+    # A chunk takes part in every round until it is finished, so its merges lie side by side.
+    place, gone, made = (np.empty(len(at), np.int64) for _ in range(3))
+    to = opens[chunk] + turn
+    place[to], gone[to], made[to] = at - starts[chunk], right - starts[chunk], piece
+    each = amounts[which]
+    drawn = _mix(np.repeat(keys, each) + _hashes(place, made)[_ragged(opens[which], each)])
+    skipped = np.flatnonzero(drawn < _limit(dropout))
+    until = np.cumsum(each)
+    again = np.searchsorted(until, skipped, side="right")
+    first = np.flatnonzero(np.append(True, again[1:] != again[:-1])[:len(again)])
+    again = again[first]
+    common = skipped[first] - (until - each)[again]
+
+    lengths = np.diff(starts)[which[again]]
+    begin = np.cumsum(lengths) - lengths
+    symbols = symbols[_ragged(starts[which[again]], lengths)]
+    step, base = _ragged(opens[which[again]], common), np.repeat(begin, common)
+    symbols[base + place[step]] = made[step]
+    kept = np.ones(len(symbols), bool)
+    kept[base + gone[step]] = False
+    places = (np.arange(len(symbols)) - np.repeat(begin, lengths))[kept]
+    varied, part = merge_chunks(symbols[kept], np.append(0, np.cumsum(lengths - common)), keys[again], places, model,
+                                dropout)
+    return again, varied, part
 
 
 def encode_texts(data: np.ndarray, starts: np.ndarray, model: PieceModel, dropout: float,
@@ -204,14 +252,17 @@ def encode_texts(data: np.ndarray, starts: np.ndarray, model: PieceModel, dropou
     if not len(begin):
         return np.zeros(0, np.int32), np.zeros(len(starts), np.int64)
     lengths = np.diff(np.append(begin, len(points)))
-    offset = (np.arange(len(points)) - np.repeat(begin, lengths)).astype(np.uint64)
-    hashes = np.add.reduceat(_mix(points.astype(np.uint64) * _PLACE[(offset & np.uint64(4095)).astype(np.int64)]
-                                  + offset), begin)
-    keys, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+    offset = np.arange(len(points)) - np.repeat(begin, lengths)
+    hashes = np.add.reduceat(_character_hashes(points, offset), begin)
+    coded = pa.array(hashes).dictionary_encode()
+    keys, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+    sample = np.empty(len(keys), np.int64)
+    sample[which] = np.arange(len(which))
     cuts = np.append(0, np.cumsum(lengths[sample]))
-    met = [] if dropout > 0 else None
-    made, chunk = merge_chunks(symbols[_ragged(begin[sample], lengths[sample])], cuts, keys, model, 0, met)
-    if dropout > 0:
+    steps = [] if dropout > 0 else None
+    source = _ragged(begin[sample], lengths[sample])
+    made, chunk = merge_chunks(symbols[source], cuts, keys, offset[source], model, 0, steps)
+    if steps:
         # A text's hash and the chunk's number in it make the key of an occurrence.
         text = np.searchsorted(first, begin, side="right") - 1
         opened = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
@@ -219,9 +270,7 @@ def encode_texts(data: np.ndarray, starts: np.ndarray, model: PieceModel, dropou
         whole = np.add.reduceat(_mix(hashes + number * _ODD), opened)
         whole = _mix(whole + np.array([seed]).astype(np.uint64) * _ODD)
         own = _mix(np.repeat(whole, np.diff(np.append(opened, len(begin)))) + number * _ODD)
-        again = skipping(which, own, met, len(keys), dropout)
-        varied, part = merge_chunks(symbols[_ragged(begin[again], lengths[again])],
-                                    np.append(0, np.cumsum(lengths[again])), own[again], model, dropout)
+        again, varied, part = merge_varied(symbols[source], cuts, steps, which, own, model, dropout)
         made, chunk = np.append(made, varied), np.append(chunk, part + len(keys))
         which[again] = len(keys) + np.arange(len(again))
     # Characters without a piece become the bytes of their UTF-8 form.
@@ -250,6 +299,20 @@ def decode_ids(ids: list[int], model: PieceModel) -> bytes:
     return b"".join(map(model.piece_bytes.__getitem__, ids))[1:]
 
 
+def restored_texts(tokens: np.ndarray, cuts: np.ndarray, data: np.ndarray, starts: np.ndarray,
+                   model: PieceModel) -> np.ndarray:
+    """Whether the pieces of each text decode to exactly its bytes."""
+    decoded, at = byte_view(pa.array(model.piece_bytes, pa.large_binary()).take(pa.array(tokens)))
+    begin, lengths = at[cuts], np.diff(starts)
+    same = np.diff(begin) == lengths + (lengths > 0)
+    made, given = np.repeat(same, np.diff(begin)), np.repeat(same, lengths)
+    # The first byte is the blank put in front.
+    made[begin[:-1][same & (lengths > 0)]] = False
+    differs = np.flatnonzero(decoded[made] != data[given])
+    same[text_numbers(starts)[given][differs]] = False
+    return same
+
+
 def encode(documents: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """Replace the text by its piece ids, ``pieces``, and ``restored``: whether
     they decode to exactly the same bytes. Null and empty texts have no pieces.
@@ -258,13 +321,11 @@ def encode(documents: DataFrame, model: PieceModel, dropout: float = 0.1, seed:
 
     def compute(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         tokens, cuts = encode_texts(data, starts, shared.value, dropout, seed)
-        whole = data.tobytes()
-        same = [decode_ids(tokens[a:b].tolist(), shared.value) == whole[i:j]
-                for a, b, i, j in zip(cuts, cuts[1:], starts, starts[1:])]
-        return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens)), np.array(same, bool)
+        return (pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens)),
+                restored_texts(tokens, cuts, data, starts, shared.value))
 
     return map_texts(documents, compute, [StructField("pieces", ArrayType(IntegerType())),
-                                          StructField("restored", BooleanType())], limit=2 << 20)
+                                          StructField("restored", BooleanType())])
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

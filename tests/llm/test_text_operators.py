@@ -180,6 +180,57 @@ def test_dropout_varies_from_one_occurrence_to_the_next():
     assert forms(0.1) == varied != forms(0.1, seed=2)
 
 
+def test_varied_words_go_on_from_the_merge_they_skip(monkeypatch):
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    merge, begun = pieces.merge_chunks, []
+    monkeypatch.setattr(pieces, "merge_chunks", lambda symbols, *rest: begun.append(len(symbols)) or merge(symbols, *rest))
+    text = b" ".join([b"information"] * 3000)
+    pieces.encode_texts(np.frombuffer(text, np.uint8), np.array([0, len(text)]), model, 0.1, 1)
+    assert sum(begun) < 0.5 * len(text)
+
+
+@pytest.mark.parametrize("dropout", [0.02, 0.1, 0.6, 1.0])
+def test_varied_words_equal_words_merged_from_the_start(dropout):
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pick = np.random.default_rng(5)
+    words = ["\u2581information", "\u2581the", "\u2581a", "\u2581" + "abcde" * 9, "\u2581unbelievable", "\u2581qzx"]
+
+    def laid_out(chosen):
+        starts = np.append(0, np.cumsum([len(word) for word in chosen]))
+        places = np.concatenate([np.arange(len(word)) for word in chosen])
+        return model.symbols[[ord(c) for word in chosen for c in word]], starts, places
+
+    def by_chunk(symbols, chunk, amount):
+        return [symbols[chunk == i].tolist() for i in range(amount)]
+
+    which = pick.integers(0, len(words), 400)
+    keys = pick.integers(0, 1 << 63, 400).astype(np.uint64)
+    symbols, starts, places = laid_out([words[i] for i in which])
+    expected = by_chunk(*pieces.merge_chunks(symbols, starts, keys, places, model, dropout), 400)
+    symbols, starts, places = laid_out(words)
+    steps = []
+    plain = by_chunk(*pieces.merge_chunks(symbols, starts, keys[:len(words)], places, model, 0, steps), len(words))
+    again, varied, part = pieces.merge_varied(symbols, starts, steps, which, keys, model, dropout)
+    made = [plain[i] for i in which]
+    for i, own in zip(again.tolist(), by_chunk(varied, part, len(again))):
+        made[i] = own
+    assert made == expected
+
+
+def test_only_texts_that_decode_to_the_same_bytes_are_restored():
+    model = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # Some texts are deliberately no valid UTF-8, made up for this test.
+    texts = [b"", b"two words", b"\x80", "h\u00e9llo  \u2581 w\n".encode(), b"ab\xffcd", b"\xc3", b" ", b"last", b""]
+    data, starts = np.frombuffer(b"".join(texts), np.uint8), np.append(0, np.cumsum([len(text) for text in texts]))
+    tokens, cuts = pieces.encode_texts(data, starts, model, 0.1, 1)
+    for changed in (None, cuts[1], cuts[8] - 1):
+        if changed is not None:
+            tokens[changed] = model.first_byte + 1
+        expected = [pieces.decode_ids(tokens[a:b].tolist(), model) == text for a, b, text in zip(cuts, cuts[1:], texts)]
+        assert pieces.restored_texts(tokens, cuts, data, starts, model).tolist() == expected
+    assert expected.count(True) >= 4 and expected.count(False) >= 3
+
+
 def test_leaks_are_found_word_for_word_and_reworded(spark, texts):
     items = [(i, prose(500 + i, 30) + " The answer is " + prose(900 + i, 6)) for i in range(12)]
     benchmark = spark.createDataFrame([*items, (90, None), (91, ""), (92, "too short")], "item_id long, text string")
